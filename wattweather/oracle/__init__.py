@@ -1,0 +1,18 @@
+"""DuckDB SQL that states what some jobs return, used to test them.
+
+Each ``.sql`` file in this folder is named for the job it checks and runs
+over the landed tables registered as views under their own names.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def oracle_queries() -> dict[str, str]:
+    """Job name to SQL text, for every ``.sql`` file of this folder."""
+    out = {}
+    for item in resources.files(__package__).iterdir():
+        if item.name.endswith(".sql"):
+            out[item.name[:-4]] = item.read_text(encoding="utf-8")
+    return dict(sorted(out.items()))
