@@ -490,6 +490,24 @@ UNION ALL
 SELECT 'weather', city_id, CAST(rk AS INTEGER), date, value FROM WR WHERE rk <= 1000"""
 
 
+STREAM_WEATHER_HISTORY_SQL = WEATHER_HISTORY_UPSERT_SQL
+
+STREAM_ENERGY_HISTORY_SQL = ENERGY_HISTORY_UPSERT_SQL
+
+STREAM_FETCH_MONITOR_SQL = _with(WEATHER_READINGS, GRID_READINGS, FALLBACK_HOURLY, _OUTCOMES) + """
+SELECT run_id, feed, count(*) AS attempts,
+       count(*) FILTER (WHERE NOT has_body OR http_status <> 200) AS failed,
+       count(*) FILTER (WHERE http_status = 200 AND has_body AND NOT valid_json) AS invalid,
+       count(*) FILTER (WHERE valid_json AND n = 0) AS empty
+FROM outcomes GROUP BY run_id, feed"""
+
+STREAM_FRESHNESS_SQL = _with(WEATHER_READINGS, GRID_READINGS) + """
+SELECT 'station' AS kind, station_id AS key, max(date) AS latest_date
+FROM weather_readings WHERE datatype IN ('TMAX', 'TMIN') AND value IS NOT NULL GROUP BY station_id
+UNION ALL
+SELECT 'respondent', respondent, max(date) FROM grid_readings WHERE value IS NOT NULL GROUP BY respondent"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Job name to DuckDB SQL, for every job stated here."""
     suffix = "_SQL"

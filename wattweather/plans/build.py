@@ -51,17 +51,21 @@ def pivot_temperatures(readings: DataFrame, keys: list[str]) -> DataFrame:
 
 def build_weather(weather_responses: DataFrame, runs: DataFrame) -> DataFrame:
     """Daily maximum and minimum temperature per run, city and day."""
-    readings = (weather_rows(weather_responses)
-                .where(F.col("datatype").isin(*TEMPERATURE_TYPES)))
+    return build_weather_from_rows(weather_rows(weather_responses), runs)
+
+
+def build_weather_from_rows(rows: DataFrame, runs: DataFrame) -> DataFrame:
+    """``build_weather`` over already parsed weather rows (copies allowed)."""
+    readings = rows.where(F.col("datatype").isin(*TEMPERATURE_TYPES))
     readings = _with_runs(readings, runs).where(_in_window("date"))
     readings = unique_rows(readings.select("run_id", "started_at", "response_id", "pos",
                                            "city_id", "date", "datatype", "value"))
     return pivot_temperatures(readings, ["run_id", "started_at", "city_id", "date"])
 
 
-def primary_energy(grid_responses: DataFrame, runs: DataFrame) -> DataFrame:
-    """Primary grid items of each run inside its window, repeats kept."""
-    items = _with_runs(grid_rows(grid_responses), runs).where(_in_window("date"))
+def primary_energy(items: DataFrame, runs: DataFrame) -> DataFrame:
+    """Primary grid items (parsed rows) of each run inside its window, repeats kept."""
+    items = _with_runs(items, runs).where(_in_window("date"))
     items = unique_rows(items.select("run_id", "started_at", "response_id", "seq", "city_id",
                                      "date", "respondent", "type", "timezone", "value",
                                      "value_units"))
@@ -70,7 +74,7 @@ def primary_energy(grid_responses: DataFrame, runs: DataFrame) -> DataFrame:
                         "value_units", F.lit("primary").alias("source"), "seq")
 
 
-def fallback_energy(series_responses: DataFrame, cities: DataFrame, runs: DataFrame,
+def fallback_energy(hourly: DataFrame, cities: DataFrame, runs: DataFrame,
                     primary: DataFrame) -> DataFrame:
     """Daily means of the hourly fallback for city-runs without primary items.
 
@@ -78,7 +82,7 @@ def fallback_energy(series_responses: DataFrame, cities: DataFrame, runs: DataFr
     null value.  The region is the city's own region code.
     """
     covered = primary.select("run_id", "city_id").distinct()
-    hours = (_with_runs(series_rows(series_responses), runs)
+    hours = (_with_runs(hourly, runs)
              .withColumn("date", F.to_date("ts"))
              .where(_in_window("date"))
              .join(covered, ["run_id", "city_id"], "left_anti"))
@@ -105,6 +109,13 @@ def build_energy(grid_responses: DataFrame, series_responses: DataFrame, cities:
     A city-run uses the fallback only when it has no primary item at all in
     the window, so a city never mixes sources within one run.
     """
-    primary = primary_energy(grid_responses, runs)
-    fallback = fallback_energy(series_responses, cities, runs, primary)
+    return build_energy_from_rows(grid_rows(grid_responses), series_rows(series_responses),
+                                  cities, runs)
+
+
+def build_energy_from_rows(items: DataFrame, hourly: DataFrame, cities: DataFrame,
+                           runs: DataFrame) -> DataFrame:
+    """``build_energy`` over parsed grid items and hourly pairs (copies allowed)."""
+    primary = primary_energy(items, runs)
+    fallback = fallback_energy(hourly, cities, runs, primary)
     return primary.unionByName(fallback)

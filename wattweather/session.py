@@ -71,3 +71,21 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
 def fresh_dir(spark: SparkSession, kind: str) -> str:
     """A new, unused folder name under the shared directory for one run."""
     return shared_dir(spark, "wattweather", kind, uuid.uuid4().hex)
+
+
+def _hadoop_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists, on whatever file system the cluster uses."""
+    fs, p = _hadoop_path(spark, path)
+    return bool(fs.exists(p))
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a folder, on whatever file system the cluster uses."""
+    fs, p = _hadoop_path(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())

@@ -156,16 +156,22 @@ def _row_count(feed: str) -> Column:
     return F.coalesce(F.size(keep), F.lit(0)).cast("long")
 
 
-def response_outcomes(responses: DataFrame, feed: str) -> DataFrame:
-    """What each landed response gave, one row per response id.
+def landing_outcomes(responses: DataFrame, feed: str) -> DataFrame:
+    """What each landed row gave, copies kept (usable on a stream).
 
     Columns: feed, response_id, run_id, city_id, http_status, has_body,
-    valid_json, rows.  ``valid_json`` is false for a null body.  The parse is
-    narrow; only the small outcome rows are de-duplicated.
+    valid_json, rows.  ``valid_json`` is false for a null body.
     """
-    outcome = responses.select(
+    return responses.select(
         F.lit(feed).alias("feed"), "response_id", "run_id", "city_id", "http_status",
         F.col("body").isNotNull().alias("has_body"),
         F.try_parse_json("body").isNotNull().alias("valid_json"),
         _row_count(feed).alias("rows"))
-    return outcome.distinct()
+
+
+def response_outcomes(responses: DataFrame, feed: str) -> DataFrame:
+    """What each landed response gave, one row per response id.
+
+    The parse is narrow; only the small outcome rows are de-duplicated.
+    """
+    return landing_outcomes(responses, feed).distinct()
