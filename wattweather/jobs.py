@@ -187,12 +187,12 @@ def first_n_per_key(spark: SparkSession, tables_dir: str, run_id: int | None = N
 
 def weather_history_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily weather merged over every completed run, newest run winning."""
-    return _history(spark, tables_dir)[1]
+    return weather_history(load_archive(spark, tables_dir))
 
 
 def energy_history_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily energy merged over every completed run, a key's newest run's rows winning."""
-    return _history(spark, tables_dir)[2]
+    return energy_history(load_archive(spark, tables_dir))
 
 
 def weather_late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -324,7 +324,8 @@ def date_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def city_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The distinct cities present in the daily weather, with their stored names."""
-    a, w, _ = _history(spark, tables_dir)
+    a = load_archive(spark, tables_dir)
+    w = weather_history(a)
     return (w.select("city_id").distinct()
             .join(a.cities.select("city_id", "name"), "city_id", "left"))
 

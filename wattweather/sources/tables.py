@@ -7,7 +7,6 @@
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,18 +23,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-@dataclass(frozen=True)
-class Archive:
-    """All inputs of the study, as lazy DataFrames."""
-
-    cities: DataFrame
-    grid_regions: DataFrame
-    ingest_runs: DataFrame
-    weather_responses: DataFrame
-    grid_responses: DataFrame
-    series_responses: DataFrame
-
-
 RESPONSE_TABLES = ("weather_responses", "grid_responses", "series_responses")
 
 
@@ -52,8 +39,47 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
+class Archive:
+    """All inputs of the study, each opened as a lazy DataFrame on first use.
+
+    A job therefore only needs the tables it reads.
+    """
+
+    def __init__(self, spark: SparkSession, tables_dir: str):
+        self._spark = spark
+        self._dir = tables_dir
+        self._open: dict[str, DataFrame] = {}
+
+    def _table(self, name: str) -> DataFrame:
+        if name not in self._open:
+            df = read_table(self._spark, self._dir, name)
+            self._open[name] = spread(df) if name in RESPONSE_TABLES else df
+        return self._open[name]
+
+    @property
+    def cities(self) -> DataFrame:
+        return self._table("cities")
+
+    @property
+    def grid_regions(self) -> DataFrame:
+        return self._table("grid_regions")
+
+    @property
+    def ingest_runs(self) -> DataFrame:
+        return self._table("ingest_runs")
+
+    @property
+    def weather_responses(self) -> DataFrame:
+        return self._table("weather_responses")
+
+    @property
+    def grid_responses(self) -> DataFrame:
+        return self._table("grid_responses")
+
+    @property
+    def series_responses(self) -> DataFrame:
+        return self._table("series_responses")
+
+
 def load_archive(spark: SparkSession, tables_dir: str) -> Archive:
-    tables = {name: read_table(spark, tables_dir, name) for name in TABLE_NAMES}
-    for name in RESPONSE_TABLES:
-        tables[name] = spread(tables[name])
-    return Archive(**tables)
+    return Archive(spark, tables_dir)
