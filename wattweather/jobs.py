@@ -19,7 +19,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattweather.functions.columns import energy_outlier, temp_outlier
+from wattweather.functions.columns import energy_outlier, stale_flag, temp_outlier
 from wattweather.operators import quality as q
 from wattweather.operators.aggregates import date_bounds as bounds_of
 from wattweather.operators.aggregates import latest_non_null, per_region_type_once
@@ -38,7 +38,7 @@ from wattweather.plans.dashboard import joined, time_series_all, time_series_cit
 from wattweather.plans.history import (energy_history, rebuild_weather_window as rebuild,
                                        weather_changes, weather_history)
 from wattweather.plans.runs import one_run_window, resolve_run
-from wattweather.session import fresh_dir
+from wattweather.session import fresh_dir, materialize
 from wattweather.sources import payloads
 from wattweather.sources.csv_files import (ENERGY_SCHEMA, WEATHER_SCHEMA, read_csv_table,
                                            write_csv_table)
@@ -172,7 +172,7 @@ def first_n_per_key(spark: SparkSession, tables_dir: str, run_id: int | None = N
     grid_top = first_n(grid, "city_id",
                        [F.col("date"), F.col("seq"), F.col("response_id"), F.col("value")],
                        energy_n, ["response_id", "seq"])
-    weather = payloads.unique_rows(payloads.weather_rows(a.weather_responses.where(this_run)))
+    weather = payloads.weather_rows(payloads.unique_responses(a.weather_responses.where(this_run)))
     weather_top = first_n(weather, "city_id",
                           [F.col("date"), F.col("datatype"), F.col("response_id"), F.col("page"),
                            F.col("attributes").asc_nulls_first(), F.col("value").asc_nulls_first(),
@@ -276,31 +276,47 @@ def outlier_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Missing cells, outliers, and freshness per city and per region, in long form."""
-    _, w, e = _history(spark, tables_dir)
-    none_date = F.lit(None).cast("date")
-    none_flag = F.lit(None).cast("boolean")
-    none_key = F.lit(None).cast("string")
-
-    def scalar(df: DataFrame, check: str, col: str) -> DataFrame:
-        return df.select(F.lit(check).alias("check"), none_key.alias("key"),
-                         F.col(col).cast("long").alias("value"),
-                         none_date.alias("latest_date"), none_flag.alias("stale"))
-
-    missing = (q.total_nulls(w, WEATHER_TABLE_COLUMNS)
-               .unionByName(q.total_nulls(e, ENERGY_TABLE_COLUMNS))
-               .agg(F.sum("missing").alias("missing")))
-
-    def fresh(df: DataFrame, check: str, key: str) -> DataFrame:
-        f = q.freshness_by_key(df, key, as_of, 1)
-        return f.select(F.lit(check).alias("check"), F.col(key).cast("string").alias("key"),
-                        F.lit(None).cast("long").alias("value"), "latest_date", "stale")
+    """Missing cells, outliers, and freshness per city and per region, in long form.
 
-    return (scalar(missing, "total_missing", "missing")
-            .unionByName(scalar(q.count_temp_outliers(w), "temp_outliers", "temp_outliers"))
-            .unionByName(scalar(q.count_energy_outliers(e), "energy_outliers", "energy_outliers"))
-            .unionByName(fresh(w, "weather_freshness", "city_id"))
-            .unionByName(fresh(e, "energy_freshness", "region")))
+    Each daily table is read in one grouped pass (per city for weather, per
+    region for energy) that counts nulls and outliers and takes the latest
+    date.  Every per-key row then yields its freshness row and its shares of
+    the three totals, and one small final aggregate adds the shares up, so
+    each table is computed once.
+    """
+    _, w, e = _history(spark, tables_dir)
+    per_city = w.groupBy("city_id").agg(
+        F.sum(q.missing_in_row(WEATHER_TABLE_COLUMNS)).alias("_missing"),
+        F.count_if(temp_outlier()).alias("_outliers"), F.max("date").alias("_latest"))
+    per_region = e.groupBy("region").agg(
+        F.sum(q.missing_in_row(ENERGY_TABLE_COLUMNS)).alias("_missing"),
+        F.count_if(energy_outlier()).alias("_outliers"), F.max("date").alias("_latest"))
+
+    def item(check: str, key, value, latest) -> F.Column:
+        return F.struct(F.lit(check).alias("check"), key.cast("string").alias("key"),
+                        value.cast("long").alias("value"), latest.cast("date").alias("latest_date"))
+
+    none = F.lit(None)
+
+    def shares(df: DataFrame, key: str, fresh: str, outliers: str) -> DataFrame:
+        keyed = F.when(F.col(key).isNotNull(), item(fresh, F.col(key), none, F.col("_latest")))
+        items = F.array(keyed, item("total_missing", none, F.col("_missing"), none),
+                        item(outliers, none, F.col("_outliers"), none))
+        return df.select(F.explode(F.filter(items, lambda x: x.isNotNull())).alias("i")).select("i.*")
+
+    seed = spark.createDataFrame([(c, None, 0, None) for c in
+                                  ("total_missing", "temp_outliers", "energy_outliers")],
+                                 "check string, key string, value bigint, latest_date date")
+    parts = (shares(per_city, "city_id", "weather_freshness", "temp_outliers")
+             .unionByName(shares(per_region, "region", "energy_freshness", "energy_outliers"))
+             .unionByName(seed))
+    report = parts.groupBy("check", "key").agg(F.sum("value").alias("value"),
+                                                F.max("latest_date").alias("latest_date"))
+    fresh = F.col("check").endswith("_freshness")
+    return report.select("check", "key",
+                         F.when(~fresh, F.col("value")).cast("long").alias("value"),
+                         "latest_date",
+                         F.when(fresh, stale_flag(as_of, "latest_date", 1)).alias("stale"))
 
 
 def coverage_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -385,8 +401,12 @@ def demand_correlation_by_city(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def trendline_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Energy against maximum temperature with each city's fitted line value."""
-    return trendline(_joined(spark, tables_dir))
+    """Energy against maximum temperature with each city's fitted line value.
+
+    The joined table is read twice (for the fits and for the points), so it
+    is written once to the shared checkpoint folder.
+    """
+    return trendline(materialize(_joined(spark, tables_dir)))
 
 
 def heatmap_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -408,14 +428,14 @@ def latest_per_city(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_median_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every joined energy row labelled Low or High against an approximate median."""
-    j = _joined(spark, tables_dir).select("city_id", "date", "seq", "value")
+    j = materialize(_joined(spark, tables_dir).select("city_id", "date", "seq", "value"))
     return approx_split(j, "value")
 
 
 def geo_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The map table: latest readings per city with coordinates, colour and size."""
     a, w, e = _history(spark, tables_dir)
-    return map_table(joined(w, e), a.cities).select(
+    return map_table(joined(w, e), a.cities, materialize).select(
         "city_id", "last_date", "tmax", "tmin", "value", "lat", "lon", "color", "size")
 
 

@@ -1,6 +1,8 @@
 """Build the daily weather and energy tables of ingest runs.
 
-Both builders work on any number of runs at once: the run log (small and of
+Both builders take responses with repeated landings (they keep one copy of
+each) or rows parsed from such de-duplicated responses.  They work on any
+number of runs at once: the run log (small and of
 fixed size) is broadcast into the parsed archive, each reading is kept when
 its date lies in its own run's window, and the daily rows are aggregated per
 ``(run_id, city_id, date)``.  Building one run is the same plan with the
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 
 from wattweather.functions.columns import tenths_c_to_f
 from wattweather.operators.resample import fill_day_gaps
-from wattweather.sources.payloads import grid_rows, series_rows, unique_rows, weather_rows
+from wattweather.sources.payloads import grid_rows, series_rows, unique_responses, weather_rows
 
 TEMPERATURE_TYPES = ("TMAX", "TMIN")
 
@@ -51,43 +53,39 @@ def pivot_temperatures(readings: DataFrame, keys: list[str]) -> DataFrame:
 
 def build_weather(weather_responses: DataFrame, runs: DataFrame) -> DataFrame:
     """Daily maximum and minimum temperature per run, city and day."""
-    return build_weather_from_rows(weather_rows(weather_responses), runs)
+    return build_weather_from_rows(weather_rows(unique_responses(weather_responses)), runs)
 
 
 def build_weather_from_rows(rows: DataFrame, runs: DataFrame) -> DataFrame:
-    """``build_weather`` over already parsed weather rows (copies allowed)."""
+    """``build_weather`` over weather rows parsed from de-duplicated responses."""
     readings = rows.where(F.col("datatype").isin(*TEMPERATURE_TYPES))
     readings = _with_runs(readings, runs).where(_in_window("date"))
-    readings = unique_rows(readings.select("run_id", "started_at", "response_id", "pos",
-                                           "city_id", "date", "datatype", "value"))
     return pivot_temperatures(readings, ["run_id", "started_at", "city_id", "date"])
 
 
 def primary_energy(items: DataFrame, runs: DataFrame) -> DataFrame:
     """Primary grid items (parsed rows) of each run inside its window, repeats kept."""
     items = _with_runs(items, runs).where(_in_window("date"))
-    items = unique_rows(items.select("run_id", "started_at", "response_id", "seq", "city_id",
-                                     "date", "respondent", "type", "timezone", "value",
-                                     "value_units"))
     return items.select("run_id", "started_at", "city_id", "date",
                         F.col("respondent").alias("region"), "type", "timezone", "value",
                         "value_units", F.lit("primary").alias("source"), "seq")
 
 
-def fallback_energy(hourly: DataFrame, cities: DataFrame, runs: DataFrame,
-                    primary: DataFrame) -> DataFrame:
+def fallback_candidates(hourly: DataFrame, runs: DataFrame) -> DataFrame:
+    """Hourly pairs inside their run's window, with their day."""
+    return (_with_runs(hourly, runs).withColumn("date", F.to_date("ts"))
+            .where(_in_window("date")))
+
+
+def fallback_energy(hours: DataFrame, cities: DataFrame, covered: DataFrame) -> DataFrame:
     """Daily means of the hourly fallback for city-runs without primary items.
 
-    Days between a city-run's first and last day with data appear with a
-    null value.  The region is the city's own region code.
+    ``hours`` are ``fallback_candidates``; ``covered`` lists the
+    ``(run_id, city_id)`` pairs that have primary items.  Days between a
+    city-run's first and last day with data appear with a null value.  The
+    region is the city's own region code.
     """
-    covered = primary.select("run_id", "city_id").distinct()
-    hours = (_with_runs(hourly, runs)
-             .withColumn("date", F.to_date("ts"))
-             .where(_in_window("date"))
-             .join(covered, ["run_id", "city_id"], "left_anti"))
-    hours = unique_rows(hours.select("run_id", "started_at", "response_id", "pos", "city_id",
-                                     "date", "value", "value_units"))
+    hours = hours.join(covered, ["run_id", "city_id"], "left_anti")
     keys = ["run_id", "started_at", "city_id"]
     daily = (hours.groupBy(*keys, "date")
              .agg(F.avg("value").alias("value"), F.max("value_units").alias("value_units")))
@@ -109,13 +107,29 @@ def build_energy(grid_responses: DataFrame, series_responses: DataFrame, cities:
     A city-run uses the fallback only when it has no primary item at all in
     the window, so a city never mixes sources within one run.
     """
-    return build_energy_from_rows(grid_rows(grid_responses), series_rows(series_responses),
-                                  cities, runs)
+    grid = unique_responses(grid_responses)
+    hours = fallback_candidates(series_rows(unique_responses(series_responses)), runs)
+    # Only city-runs with fallback hours need the check for primary items, so
+    # only their grid responses are parsed a second time, picked from the
+    # scan by a semi-join before anything is shuffled.
+    wanted = hours.select("run_id", "city_id").distinct()
+    checked = grid_rows(unique_responses(
+        grid_responses.join(wanted, ["run_id", "city_id"], "left_semi"), spread_out=False))
+    return _energy(primary_energy(grid_rows(grid), runs), hours, cities,
+                   _covered(primary_energy(checked, runs)))
+
+
+def _covered(primary: DataFrame) -> DataFrame:
+    return primary.select("run_id", "city_id").distinct()
+
+
+def _energy(primary: DataFrame, hours: DataFrame, cities: DataFrame,
+            covered: DataFrame) -> DataFrame:
+    return primary.unionByName(fallback_energy(hours, cities, covered))
 
 
 def build_energy_from_rows(items: DataFrame, hourly: DataFrame, cities: DataFrame,
                            runs: DataFrame) -> DataFrame:
-    """``build_energy`` over parsed grid items and hourly pairs (copies allowed)."""
+    """``build_energy`` over grid items and hourly pairs parsed from de-duplicated responses."""
     primary = primary_energy(items, runs)
-    fallback = fallback_energy(hourly, cities, runs, primary)
-    return primary.unionByName(fallback)
+    return _energy(primary, fallback_candidates(hourly, runs), cities, _covered(primary))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from wattweather.functions.columns import stale_flag
 from wattweather.plans.runs import run_windows
 from wattweather.sources.payloads import grid_rows, response_outcomes, weather_readings
-from wattweather.sources.tables import Archive
+from wattweather.sources.tables import Archive, spread
 
 
 def all_outcomes(archive: Archive) -> DataFrame:
@@ -99,7 +99,8 @@ def grid_revisions(archive: Archive) -> DataFrame:
     """
     ok = F.broadcast(run_windows(archive.ingest_runs).select("run_id"))
     keys = ["respondent", "date", "type", "timezone"]
-    items = (grid_rows(archive.grid_responses.join(ok, "run_id", "left_semi"))
+    items = (grid_rows(spread(archive.grid_responses.join(ok, "run_id", "left_semi"),
+                              like=archive.grid_responses))
              .where(F.col("value").isNotNull())
              .select(*keys, "run_id", "value").distinct())
     per_key = items.groupBy(*keys).agg(

@@ -8,7 +8,7 @@ add no work.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -59,9 +59,14 @@ def time_series_city(weather: DataFrame, energy: DataFrame, city_id: F.Column) -
     return temps.unionByName(power).select("date", "series", "seq", "value")
 
 
-def geo_overview(j: DataFrame, cities: DataFrame) -> DataFrame:
+def geo_overview(j: DataFrame, cities: DataFrame,
+                 keep: Callable[[DataFrame], DataFrame] = lambda df: df) -> DataFrame:
     """The map: each city's latest readings, coordinates, a Low/High colour
-    against the median of the latest values, and a marker size."""
-    latest = latest_non_null(j, "city_id", ["tmax", "tmin", "value"])
+    against the median of the latest values, and a marker size.
+
+    ``keep`` may materialize the small per-city table, which the median and
+    the size bounds read again.
+    """
+    latest = keep(latest_non_null(j, "city_id", ["tmax", "tmin", "value"]))
     located = attach_coordinates(latest, cities)
     return scale_size(median_split(located, "value"), "value")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from wattweather.plans.build import ENERGY_COLUMNS, build_energy, build_weather, pivot_temperatures
 from wattweather.plans.runs import run_windows
-from wattweather.sources.payloads import unique_rows, weather_rows
+from wattweather.sources.payloads import unique_responses, weather_rows
 from wattweather.sources.tables import Archive
 
 WEATHER_HISTORY_COLUMNS = ["city_id", "date", "tmax", "tmin", "run_id"]
@@ -118,10 +118,8 @@ def rebuild_weather_window(archive: Archive, as_of: str, days: int) -> DataFrame
     start = F.date_sub(end, days)
     ok = F.broadcast(run_windows(archive.ingest_runs).select("run_id"))
     responses = archive.weather_responses.join(ok, "run_id", "left_semi")
-    rows = (weather_rows(responses, carry=["fetched_at"])
+    rows = (weather_rows(unique_responses(responses), carry=["fetched_at"])
             .where(F.col("datatype").isin("TMAX", "TMIN") & F.col("date").between(start, end)))
-    rows = unique_rows(rows.select("response_id", "pos", "fetched_at", "city_id", "date",
-                                   "datatype", "value"))
     fetch = F.struct("fetched_at", "response_id")
     by_day = Window.partitionBy("city_id", "date")
     newest_max = F.max(F.when(F.col("datatype") == "TMAX", fetch)).over(by_day)

@@ -89,3 +89,15 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether a path is a folder, on whatever file system the cluster uses."""
     fs, p = _hadoop_path(spark, path)
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and read it from there.
+
+    Used where a job reads one large intermediate result twice (for example
+    a per-group fit joined back onto its points): the result is computed
+    once instead of twice, and the reliable checkpoint survives the loss of
+    executors, unlike a cache.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -5,12 +5,16 @@ read as text and then cast, so bare and quoted numbers both work.  Parsing is
 narrow (no shuffle): a body that is null, truncated or not JSON simply yields
 no rows.
 
-Repeated landings of one response are identical copies.  Every row carries
-its position inside the body (``pos``, or ``seq`` for the grid feed) so that
-``(response_id, pos)`` identifies a reading across copies; ``unique_rows``
-drops the copies after the caller has projected and filtered, which keeps
-the de-duplication shuffle small and skew-safe (map-side partial
-aggregation collapses copies before they are exchanged).
+Repeated landings of one response are identical copies, and
+``unique_responses`` keeps one of each before parsing.  Only the response
+ids are aggregated over the whole archive; the few ids that occur more than
+once select the rows that need a whole-row ``distinct`` (a hash aggregate
+whose partial step collapses copies before they are shuffled, so even an id
+copied a great many times never lands on one task).  All other rows go to
+the parser untouched, without a shuffle of their bodies.
+
+Every parsed row carries its position inside the body (``pos``, or ``seq``
+for the grid feed).
 """
 
 from __future__ import annotations
@@ -22,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wattweather.functions.columns import as_number, date_prefix, hour_stamp, iso_date
+from wattweather.sources.tables import spread
 
 PAGE_STRIDE = 4294967296  # 2**32: seq = page * PAGE_STRIDE + position in the page
 
@@ -57,14 +62,18 @@ SERIES_BODY = T.StructType([
 FEEDS = ("weather", "grid", "series")
 
 
-def unique_rows(df: DataFrame) -> DataFrame:
-    """Drop repeated landings.
+def unique_responses(responses: DataFrame, spread_out: bool = True) -> DataFrame:
+    """One row per response id: repeated landings are dropped.
 
-    Valid only for rows that carry the response id and the in-body position,
-    where copies are equal in every column.  ``distinct`` is a hash
-    aggregate with a partial step before the shuffle.
+    With ``spread_out`` the result is spread over every core when the input
+    has fewer splits than the cluster has slots (see ``spread``).
     """
-    return df.distinct()
+    repeated_ids = (responses.groupBy("response_id").agg(F.count(F.lit(1)).alias("_copies"))
+                    .where(F.col("_copies") > 1).select("response_id"))
+    once = responses.join(repeated_ids, "response_id", "left_anti")
+    repeated = responses.join(repeated_ids, "response_id", "left_semi").distinct()
+    unique = once.unionByName(repeated)
+    return spread(unique, like=responses) if spread_out else unique
 
 
 def weather_rows(responses: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
@@ -105,20 +114,19 @@ def grid_rows(responses: DataFrame) -> DataFrame:
             .where(F.col("date").isNotNull()))
 
 
-def _first_series(responses: DataFrame) -> Column:
-    return F.get(F.from_json("body", SERIES_BODY)["series"], 0)
-
-
 def series_rows(responses: DataFrame) -> DataFrame:
     """Hourly pairs of the first series of each fallback body, copies kept.
 
     A pair whose stamp is not a ``YYYYMMDDHH`` date-hour is dropped alone.
-    Units default to the empty text.
+    Units default to the empty text.  The body is parsed into a column
+    first: taking the units next to the exploded pairs straight from the
+    parse would run the parse again for every pair.
     """
-    first = _first_series(responses)
-    pairs = responses.select("response_id", "run_id", "city_id", "series_id",
-                             F.coalesce(first["units"], F.lit("")).alias("value_units"),
-                             F.posexplode(first["data"]).alias("pos", "p"))
+    first = F.get(F.from_json("body", SERIES_BODY)["series"], 0)
+    parsed = responses.select("response_id", "run_id", "city_id", "series_id", first.alias("s"))
+    pairs = parsed.select("response_id", "run_id", "city_id", "series_id",
+                          F.coalesce(F.col("s.units"), F.lit("")).alias("value_units"),
+                          F.posexplode("s.data").alias("pos", "p"))
     return (pairs
             .select("response_id", "run_id", "city_id", "series_id", "pos",
                     hour_stamp(F.get("p", 0)).alias("ts"),
@@ -129,17 +137,17 @@ def series_rows(responses: DataFrame) -> DataFrame:
 
 def weather_readings(responses: DataFrame) -> DataFrame:
     """One row per reported reading; each landed response counts once."""
-    return unique_rows(weather_rows(responses)).drop("pos")
+    return weather_rows(unique_responses(responses)).drop("pos")
 
 
 def grid_readings(responses: DataFrame) -> DataFrame:
     """One row per daily grid item; each landed response counts once."""
-    return unique_rows(grid_rows(responses))
+    return grid_rows(unique_responses(responses))
 
 
 def fallback_hourly(responses: DataFrame) -> DataFrame:
     """One row per hour stamp of the first fallback series; copies count once."""
-    return unique_rows(series_rows(responses)).drop("pos")
+    return series_rows(unique_responses(responses)).drop("pos")
 
 
 def _row_count(feed: str) -> Column:
@@ -174,4 +182,4 @@ def response_outcomes(responses: DataFrame, feed: str) -> DataFrame:
 
     The parse is narrow; only the small outcome rows are de-duplicated.
     """
-    return landing_outcomes(responses, feed).distinct()
+    return landing_outcomes(spread(responses), feed).distinct()

@@ -26,15 +26,16 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 RESPONSE_TABLES = ("weather_responses", "grid_responses", "series_responses")
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, like: DataFrame | None = None) -> DataFrame:
     """Use every core on an input stored in fewer splits than the cluster has slots.
 
     Response bodies are parsed in place, so a table landed as one large row
     group would otherwise be parsed by a single task.  Large inputs already
-    have many splits and are left as they are.
+    have many splits and are left as they are.  The split count is read from
+    ``like`` (the scan ``df`` comes from) when given.
     """
     slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
+    if (like if like is not None else df).rdd.getNumPartitions() < slots:
         return df.repartition(slots)
     return df
 
@@ -42,7 +43,8 @@ def spread(df: DataFrame) -> DataFrame:
 class Archive:
     """All inputs of the study, each opened as a lazy DataFrame on first use.
 
-    A job therefore only needs the tables it reads.
+    A job therefore only needs the tables it reads.  The scans are left as
+    they are; parsing steps spread them over the cluster when needed.
     """
 
     def __init__(self, spark: SparkSession, tables_dir: str):
@@ -52,8 +54,7 @@ class Archive:
 
     def _table(self, name: str) -> DataFrame:
         if name not in self._open:
-            df = read_table(self._spark, self._dir, name)
-            self._open[name] = spread(df) if name in RESPONSE_TABLES else df
+            self._open[name] = read_table(self._spark, self._dir, name)
         return self._open[name]
 
     @property
