@@ -2,11 +2,15 @@
 
     python -m wattweather.cli ingest --tables DIR --out DIR [--run-id RUN]
     python -m wattweather.cli run JOB --tables DIR --out DIR [--master URL]
+    python -m wattweather.cli history --tables DIR --weather DIR --energy DIR
 
 ``ingest`` builds one run's daily weather and energy tables and overwrites
 ``<out>/weather`` and ``<out>/energy`` as headed CSV folders (the default
 run is the latest completed one; a stopped run writes nothing).  ``run``
 writes the named job of ``wattweather.jobs`` as Parquet to ``<out>``.
+``history`` applies every completed run, oldest first, to the stored merged
+tables; running it again, or after a stopped run's restart, leaves them
+correct because applying a run is idempotent.
 """
 
 from __future__ import annotations
@@ -15,7 +19,10 @@ import argparse
 import sys
 
 from wattweather import jobs
+from wattweather.plans.runs import run_windows
 from wattweather.session import build_session
+from wattweather.sources.stored_history import apply_energy_run, apply_weather_run
+from wattweather.sources.tables import load_archive
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -29,7 +36,11 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("job")
     run.add_argument("--tables", required=True)
     run.add_argument("--out", required=True)
-    for p in (ingest, run):
+    hist = sub.add_parser("history", help="apply every completed run to the stored merged tables")
+    hist.add_argument("--tables", required=True)
+    hist.add_argument("--weather", required=True, help="stored merged weather table")
+    hist.add_argument("--energy", required=True, help="stored merged energy table")
+    for p in (ingest, run, hist):
         p.add_argument("--master", default=None, help="Spark master, e.g. local[8]")
     args = parser.parse_args(argv)
 
@@ -38,6 +49,12 @@ def main(argv: list[str] | None = None) -> int:
         report = jobs.ingest_run_to_csv(spark, args.tables, run_id=args.run_id, out_dir=args.out)
         for row in report.collect():
             print(f"{row['table']}: {row['rows']} rows")
+    elif args.command == "history":
+        runs = run_windows(load_archive(spark, args.tables).ingest_runs).orderBy("started_at")
+        for row in runs.select("run_id").collect():
+            apply_weather_run(spark, args.tables, args.weather, row["run_id"])
+            apply_energy_run(spark, args.tables, args.energy, row["run_id"])
+            print(f"applied run {row['run_id']}")
     else:
         job = getattr(jobs, args.job, None)
         if job is None or args.job.startswith("_"):
