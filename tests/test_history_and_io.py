@@ -110,3 +110,16 @@ def test_first_n_per_key_matches_a_plain_window(spark):
     plain = (df.withColumn("rank", F.row_number().over(Window.partitionBy("k").orderBy("o", "id")))
              .where(F.col("rank") <= 100))
     assert sorted(got.select("k", "rank", "id").collect()) == sorted(plain.select("k", "rank", "id").collect())
+
+
+def test_quarantined_responses_stay_out_of_built_tables(spark, odd_dir, scratch_dir):
+    path = os.path.join(scratch_dir, "quarantine")
+    n = jobs.write_response_quarantine(spark, odd_dir, path)
+    stored = spark.read.parquet(path)
+    assert n == stored.count() > 0
+    readings = {"weather": jobs.weather_readings(spark, odd_dir),
+                "grid": jobs.grid_readings(spark, odd_dir),
+                "series": jobs.fallback_hourly(spark, odd_dir)}
+    for feed, rows in readings.items():
+        bad = stored.where(F.col("feed") == feed).select("response_id")
+        assert rows.join(bad, "response_id", "left_semi").count() == 0

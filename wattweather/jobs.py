@@ -223,6 +223,16 @@ def response_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return checks.quarantine(load_archive(spark, tables_dir))
 
 
+def write_response_quarantine(spark: SparkSession, tables_dir: str, path: str) -> int:
+    """Write the quarantine table as Parquet to ``path``; return its row count.
+
+    Quarantined responses give no readings, so no built table contains them.
+    """
+    table = response_quarantine(spark, tables_dir)
+    table.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).count()
+
+
 def duplicate_landings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Responses landed more than once, and whether the copies are identical."""
     return checks.duplicate_landings(load_archive(spark, tables_dir))

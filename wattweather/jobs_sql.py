@@ -490,6 +490,29 @@ UNION ALL
 SELECT 'weather', city_id, CAST(rk AS INTEGER), date, value FROM WR WHERE rk <= 1000"""
 
 
+INGEST_RUN_TO_CSV_SQL = ALL_DAILY + """
+SELECT 'weather' AS "table", count(*) AS rows FROM wbuilt WHERE run_id = (SELECT run_id FROM default_run)
+UNION ALL
+SELECT 'energy', count(*) FROM ebuilt WHERE run_id = (SELECT run_id FROM default_run)"""
+
+RELOAD_DAILY_CSV_SQL = BUILD_WEATHER_RUN_SQL
+
+GEO_OVERVIEW_SQL = ALL_DAILY + """,
+L AS (
+  SELECT city_id, max(date) AS last_date,
+         arg_max(tmax, (date, seq)) FILTER (WHERE tmax IS NOT NULL) AS tmax,
+         arg_max(tmin, (date, seq)) FILTER (WHERE tmin IS NOT NULL) AS tmin,
+         arg_max(value, (date, seq)) FILTER (WHERE value IS NOT NULL) AS value
+  FROM J GROUP BY city_id),
+Q AS (SELECT quantile_cont(value, 0.5) AS q FROM L),
+S AS (SELECT *, CASE WHEN value < 0.1 THEN 0.1 ELSE value END AS s FROM L),
+B AS (SELECT min(s) AS lo, max(s) AS hi FROM S)
+SELECT x.city_id, x.last_date, x.tmax, x.tmin, x.value, c.lat, c.lon,
+       CASE WHEN x.value IS NULL THEN NULL WHEN x.value <= (SELECT q FROM Q) THEN 'Low' ELSE 'High' END
+         AS color,
+       (x.s - b.lo) / (b.hi - b.lo + 1e-6) * 50 + 10 AS size
+FROM S x CROSS JOIN B b LEFT JOIN cities c ON c.city_id = x.city_id"""
+
 STREAM_WEATHER_HISTORY_SQL = WEATHER_HISTORY_UPSERT_SQL
 
 STREAM_ENERGY_HISTORY_SQL = ENERGY_HISTORY_UPSERT_SQL
