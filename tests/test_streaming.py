@@ -1,4 +1,4 @@
-"""Streams stopped and restarted over files that land in several rounds.
+"""Streams stopped and restarted over files that land in several waves.
 
 Later files also carry copies of responses landed earlier, as repeated
 landings do; the results must equal the batch jobs over all files.
@@ -17,10 +17,10 @@ from wattweather.streaming import history, monitor
 STATIC = ("cities", "grid_regions", "ingest_runs")
 
 
-def land_in_rounds(spark, source_dir, target_dir, tables, rounds=3):
-    """Copy the static tables, and append each response table in ``rounds`` parts.
+def land_in_waves(spark, source_dir, target_dir, tables, waves=3):
+    """Copy the static tables, and append each response table in ``waves`` parts.
 
-    Returns a function that lands round ``i`` (0-based) of every table.
+    Returns a function that lands wave ``i`` (0-based) of every table.
     """
     for name in STATIC:
         spark.read.parquet(os.path.join(source_dir, f"{name}.parquet")) \
@@ -28,8 +28,8 @@ def land_in_rounds(spark, source_dir, target_dir, tables, rounds=3):
     parts = {}
     for name in tables:
         df = spark.read.parquet(os.path.join(source_dir, f"{name}.parquet"))
-        df = df.withColumn("_part", F.pmod(F.xxhash64("response_id"), F.lit(rounds))).cache()
-        copies = df.where(F.col("_part") == 0).limit(5).withColumn("_part", F.lit(rounds - 1))
+        df = df.withColumn("_part", F.pmod(F.xxhash64("response_id"), F.lit(waves))).cache()
+        copies = df.where(F.col("_part") == 0).limit(5).withColumn("_part", F.lit(waves - 1))
         parts[name] = df.unionByName(copies)
 
     def land(i):
@@ -42,7 +42,7 @@ def land_in_rounds(spark, source_dir, target_dir, tables, rounds=3):
 def test_weather_history_stream_restarts_without_loss_or_copies(spark, odd_dir, scratch_dir):
     tables = os.path.join(scratch_dir, "tables")
     state = os.path.join(scratch_dir, "state")
-    land = land_in_rounds(spark, odd_dir, tables, ["weather_responses"])
+    land = land_in_waves(spark, odd_dir, tables, ["weather_responses"])
     land(0)
     history.stream_weather_history(spark, tables, state_dir=state).count()
     land(1)
@@ -56,7 +56,7 @@ def test_weather_history_stream_restarts_without_loss_or_copies(spark, odd_dir,
 def test_energy_history_stream_in_any_arrival_order(spark, small_dir, scratch_dir):
     tables = os.path.join(scratch_dir, "tables")
     state = os.path.join(scratch_dir, "state")
-    land = land_in_rounds(spark, small_dir, tables, ["grid_responses", "series_responses"])
+    land = land_in_waves(spark, small_dir, tables, ["grid_responses", "series_responses"])
     land(2)
     history.stream_energy_history(spark, tables, state_dir=state).count()
     land(0)
@@ -68,7 +68,7 @@ def test_energy_history_stream_in_any_arrival_order(spark, small_dir, scratch_di
 def test_fetch_monitor_restart_does_not_double_count(spark, small_dir, scratch_dir):
     tables = os.path.join(scratch_dir, "tables")
     state = os.path.join(scratch_dir, "state")
-    land = land_in_rounds(spark, small_dir, tables,
+    land = land_in_waves(spark, small_dir, tables,
                           ["weather_responses", "grid_responses", "series_responses"])
     land(0)
     monitor.stream_fetch_monitor(spark, tables, state_dir=state).count()
