@@ -51,6 +51,7 @@ def main(argv: list[str] | None = None) -> int:
             print(f"{row['table']}: {row['rows']} rows")
     elif args.command == "history":
         runs = run_windows(load_archive(spark, args.tables).ingest_runs).orderBy("started_at")
+        # The run log is small (one row per run), so its ids are read on the driver.
         for row in runs.select("run_id").collect():
             apply_weather_run(spark, args.tables, args.weather, row["run_id"])
             apply_energy_run(spark, args.tables, args.energy, row["run_id"])
