@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattweather.llm.bpe import decode_ids, default_vocabulary, encode_texts
+from wattweather.llm.language_id import default_pieces, fit_languages, identify_languages, read_pieces
 from wattweather.llm.line_dedup import drop_shared_lines
 from wattweather.llm.mixing import mix_sources, words_taken
+from wattweather.llm.quality_classifier import fit_quality, score_quality
 from wattweather.llm.quality_rules import apply_quality_rules
 from wattweather.llm.text import sha256_hex
 
@@ -33,3 +36,38 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     sizes, pieces = mix_sources(_documents(spark, tables_dir, "doc_id", "text", "source"))
     return words_taken(sizes, pieces).select(
         F.col("id").alias("doc_id"), "size", "source_size", "target", "taken")
+
+
+def _crc_remainder(column: str, modulus: int):
+    """A fixed split of the rows: the checksum of an id's decimal text."""
+    return F.crc32(F.col(column).cast("string").cast("binary")) % modulus
+
+
+def language_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learned from the three quarters not held out."""
+    docs = _documents(spark, tables_dir, "doc_id", "text", "lang")
+    held_out = F.coalesce(_crc_remainder("doc_id", 4) == 2, F.lit(False))
+    pieces = read_pieces(default_pieces())
+    languages, probs = fit_languages(docs.where(~held_out), pieces)
+    return identify_languages(docs, languages, probs, pieces).withColumnRenamed("id", "doc_id").select(
+        "doc_id", held_out.alias("held_out"), F.col("language").alias("lang_pred"), "score")
+
+
+def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document's token ids and of the text decoded from them."""
+    vocabulary = default_vocabulary()
+    encoded = encode_texts(_documents(spark, tables_dir, "doc_id", "text"), vocabulary)
+    return decode_ids(encoded, vocabulary).select(
+        F.col("id").alias("doc_id"), "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"),
+        sha256_hex(F.col("text")).alias("decoded_sha256"))
+
+
+def quality_of_documents(spark: SparkSession, tables_dir: str, sample_docs: int = 4000) -> DataFrame:
+    """The quality score of every document, learned from at most ``sample_docs`` labelled ones."""
+    docs = _documents(spark, tables_dir, "doc_id", "text")
+    held_out = F.coalesce(_crc_remainder("doc_id", 5) == 0, F.lit(False))
+    sample = (spark.read.parquet(f"{tables_dir}/labels.parquet").where("quality is not null and doc_id is not null")
+              .where(~held_out).select("doc_id", "quality").orderBy(F.xxhash64("doc_id"), "quality").limit(sample_docs))
+    network = fit_quality(docs.join(F.broadcast(sample), "doc_id"))
+    return score_quality(docs, network).withColumnRenamed("id", "doc_id").select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
