@@ -164,6 +164,7 @@ def fit_languages(labelled: DataFrame, pieces: list[str], text_col: str = "text"
                          .groupBy("lang", "run").agg(F.sum("count").alias("count")))
     index = piece_index(pieces)
     probs = np.full((len(pieces) + 1, len(languages)), 1 / max(len(pieces), 1))
+    probs[-1] = 0  # strings outside the vocabulary are no pieces; single letters have their floor
 
     def uses(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -178,6 +179,7 @@ def fit_languages(labelled: DataFrame, pieces: list[str], text_col: str = "text"
                   .groupBy("lang", "piece").agg(F.sum("uses").alias("uses")).toPandas())
         fitted = np.zeros_like(probs)
         fitted[summed["piece"], [languages.index(lang) for lang in summed["lang"]]] += summed["uses"]
+        fitted[-1] = 0
         probs = fitted / np.maximum(fitted.sum(axis=0), 1e-300)
     # What one language lacks keeps a small part of its mean over all languages.
     return languages, (1 - BACK_OFF) * probs + BACK_OFF * probs.mean(axis=1, keepdims=True)
