@@ -9,6 +9,7 @@ from wattweather.llm.bpe import decode_ids, default_vocabulary, encode_texts
 from wattweather.llm.language_id import default_pieces, fit_languages, identify_languages, read_pieces
 from wattweather.llm.line_dedup import drop_shared_lines
 from wattweather.llm.mixing import mix_sources, words_taken
+from wattweather.llm.near_dedup import near_duplicate_groups
 from wattweather.llm.quality_classifier import fit_quality, score_quality
 from wattweather.llm.quality_rules import apply_quality_rules
 from wattweather.llm.text import sha256_hex
@@ -71,3 +72,9 @@ def quality_of_documents(spark: SparkSession, tables_dir: str, sample_docs: int
     network = fit_quality(docs.join(F.broadcast(sample), "doc_id"))
     return score_quality(docs, network).withColumnRenamed("id", "doc_id").select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with the smallest document id of its group of near copies."""
+    return near_duplicate_groups(_documents(spark, tables_dir, "doc_id", "text")).select(
+        F.col("id").alias("doc_id"), "group_id")
