@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattweather.llm.bpe import decode_ids, default_vocabulary, encode_texts
+from wattweather.llm.fingerprints import fingerprint_documents, fingerprint_text, likeness
 from wattweather.llm.language_id import default_pieces, fit_languages, identify_languages, read_pieces
 from wattweather.llm.line_dedup import drop_shared_lines
 from wattweather.llm.mixing import mix_sources, words_taken
@@ -13,6 +14,8 @@ from wattweather.llm.near_dedup import near_duplicate_groups
 from wattweather.llm.quality_classifier import fit_quality, score_quality
 from wattweather.llm.quality_rules import apply_quality_rules
 from wattweather.llm.text import sha256_hex
+from wattweather.llm.token_shards import write_token_shards
+from wattweather.session import fresh_dir
 
 
 def _documents(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
@@ -78,3 +81,21 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with the smallest document id of its group of near copies."""
     return near_duplicate_groups(_documents(spark, tables_dir, "doc_id", "text")).select(
         F.col("id").alias("doc_id"), "group_id")
+
+
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprints of every document and its edited text, and how alike they and the next one are."""
+    made = fingerprint_documents(_documents(spark, tables_dir, "doc_id", "text"))
+    return made.select(
+        F.col("id").alias("doc_id"), F.char_length("text").cast("long").alias("n_chars"),
+        sha256_hex(F.col("edited_text")).alias("edited_sha256"),
+        fingerprint_text(F.col("fingerprint")).alias("fingerprint"),
+        fingerprint_text(F.col("edited_fingerprint")).alias("edited_fingerprint"),
+        likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
+        likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"))
+
+
+def token_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all documents as token shards to a new shared folder; one row per sequence."""
+    return write_token_shards(_documents(spark, tables_dir, "doc_id", "text"), default_vocabulary(),
+                              fresh_dir(spark, "token-shards"))
