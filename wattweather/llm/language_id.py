@@ -12,7 +12,7 @@ from __future__ import annotations
 import base64
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import chain
 
 import numpy as np
@@ -20,6 +20,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wattweather.llm.text import present
 from wattweather.session import materialize
@@ -186,13 +187,15 @@ def fit_languages(labelled: DataFrame, pieces: list[str], text_col: str = "text"
 
 
 def identify_languages(docs: DataFrame, languages: list[str], probs: np.ndarray, pieces: list[str],
-                       id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Give each text its likeliest language: ``id``, ``language``, ``score``.
+                       text_col: str = "text", keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """Give each text its likeliest language: ``document``, ``language``, ``score``.
+
+    ``document`` is a struct of the input columns named in ``keep``.
 
     ``score`` is the language's share of the probability that all languages give
     the text.  A null text, a text without a letter, and every text when no
     language was fitted get ``und`` and 0.  Each row is scored alone, whatever
-    its id; other columns are ignored.  Distinct runs are scored once per batch.
+    its other columns hold.  Distinct runs are scored once per batch.
     """
     index = piece_index(pieces)
     state = docs.sparkSession.sparkContext.broadcast((index, probs))
@@ -210,11 +213,11 @@ def identify_languages(docs: DataFrame, languages: list[str], probs: np.ndarray,
             score = 1 / np.exp(likely - likely.max(axis=1, keepdims=True)).sum(axis=1)
             empty = np.diff(ends, prepend=0) == 0
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(names[np.where(empty, len(languages), best)], pa.string()),
-                 pa.array(np.where(empty, 0.0, score))], names=["id", "language", "score"])
+                [batch.column("document"), pa.array(names[np.where(empty, len(languages), best)], pa.string()),
+                 pa.array(np.where(empty, 0.0, score))], names=["document", "language", "score"])
 
-    found = docs.select(F.col(id_col).alias("id"), present(F.col(text_col)).alias("text"))
+    found = docs.select(F.struct(*keep).alias("document"), present(F.col(text_col)).alias("text"))
     if not languages:
-        return found.select("id", F.lit(UNDETERMINED).alias("language"), F.lit(0.0).alias("score"))
-    id_type = found.schema["id"].dataType.simpleString()
-    return found.mapInArrow(identify, f"id {id_type}, language string, score double")
+        return found.select("document", F.lit(UNDETERMINED).alias("language"), F.lit(0.0).alias("score"))
+    return found.mapInArrow(identify, T.StructType([
+        found.schema["document"], T.StructField("language", T.StringType()), T.StructField("score", T.DoubleType())]))

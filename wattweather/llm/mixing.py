@@ -92,7 +92,7 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     - ``sizes``: one row per input row with ``id``, ``source``, ``size`` (words),
       ``source_size``, ``target`` (words the source should give), and
-      ``source_no``, ``part``, ``place`` that name the row;
+      ``source_no``, ``part``, ``place`` that name the row, and ``text_hash``;
     - ``pieces``: one row for every use of a document in the mix, with the
       row's name, ``shard``, ``slot`` (unique within a source), ``block``,
       ``first_word`` and ``n_words``.
@@ -139,7 +139,7 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
               .withColumn("n_words", F.least((F.col("block") + 1) * block_words - F.col("start"), F.col("size"))
                           - F.col("first_word"))
               .select("source_no", "part", "place", "block", "first_word", "n_words"))
-    return sizes.drop("start", "n_blocks", "text_hash"), blocks.join(slots, ["source_no", "block"])
+    return sizes.drop("start", "n_blocks"), blocks.join(slots, ["source_no", "block"])
 
 
 def words_taken(sizes: DataFrame, pieces: DataFrame) -> DataFrame:
@@ -147,3 +147,26 @@ def words_taken(sizes: DataFrame, pieces: DataFrame) -> DataFrame:
     name = ["source_no", "part", "place"]
     taken = pieces.groupBy(*name).agg(F.sum("n_words").alias("taken"))
     return sizes.join(taken, name, "left").withColumn("taken", F.coalesce("taken", F.lit(0).cast("long")))
+
+
+def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+    """The mix as rows of ``docs``: one for each use of a document's part in a block.
+
+    The text is the part's words with the white space before them, or the whole
+    text where the part holds all its words; other columns are repeated.
+    Options go to :func:`mix_sources`.
+    """
+    sizes, pieces = mix_sources(docs, id_col, text_col, **options)
+    name = ["source_no", "part", "place"]
+    uses = (pieces.groupBy(*name).agg(F.collect_list(F.struct("first_word", "n_words")).alias("uses"))
+            .join(sizes.select(*name, F.col("id").alias("used_id"), "size", "text_hash"), name)
+            .select("used_id", "text_hash", "size", "uses"))
+    rows = (docs.select(F.struct("*").alias("document"), F.col(id_col).alias("row_id"),
+                        F.xxhash64(text_col).alias("row_hash")).dropDuplicates(["row_id", "row_hash"]))
+    used = (rows.join(uses, F.col("row_id").eqNullSafe(F.col("used_id")) & (F.col("row_hash") == F.col("text_hash")))
+            .select("document", "size", F.explode("uses").alias("use")))
+    text = F.col("document")[text_col]
+    spaced = F.regexp_extract_all(text, F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"), F.lit(0))
+    part = F.when(F.col("use.n_words") == F.col("size"), text).otherwise(
+        F.array_join(F.slice(spaced, F.col("use.first_word") + 1, F.col("use.n_words")), ""))
+    return used.select(*[part.alias(c) if c == text_col else F.col("document")[c].alias(c) for c in docs.columns])

@@ -53,7 +53,7 @@ def language_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = F.coalesce(_crc_remainder("doc_id", 4) == 2, F.lit(False))
     pieces = read_pieces(default_pieces())
     languages, probs = fit_languages(docs.where(~held_out), pieces)
-    return identify_languages(docs, languages, probs, pieces).withColumnRenamed("id", "doc_id").select(
+    return identify_languages(docs, languages, probs, pieces).select("document.doc_id", "language", "score").select(
         "doc_id", held_out.alias("held_out"), F.col("language").alias("lang_pred"), "score")
 
 
