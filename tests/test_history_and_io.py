@@ -123,3 +123,12 @@ def test_quarantined_responses_stay_out_of_built_tables(spark, odd_dir, scratch_
     for feed, rows in readings.items():
         bad = stored.where(F.col("feed") == feed).select("response_id")
         assert rows.join(bad, "response_id", "left_semi").count() == 0
+
+
+def test_csv_keeps_blank_null_and_padded_text(spark, scratch_dir):
+    rows = [(1, text) for text in ("", None, "  MWh ", "a,b\"c")]
+    df = spark.createDataFrame(rows, "city_id long, value_units string")
+    path = os.path.join(scratch_dir, "texts")
+    write_csv_table(df, path)
+    got = read_csv_table(spark, path, df.schema).collect()
+    assert sorted(got, key=str) == sorted(df.collect(), key=str)

@@ -160,3 +160,10 @@ def test_fit_is_unchanged_by_repartitioning(spark):
         assert a[k].n == b[k].n
         assert math.isclose(a[k].slope, b[k].slope, rel_tol=1e-9)
         assert math.isclose(a[k].r2, a[k].r * a[k].r, rel_tol=1e-12)
+
+
+def test_heatmap_long_gives_every_city_every_weekday_seen(spark):
+    df = spark.createDataFrame([(1, D(2025, 4, 21), 55.0, 10.0), (2, D(2025, 4, 22), 75.0, 20.0)],
+                               "city_id long, date date, tmax double, value double")
+    got = heatmap_long(df).collect()
+    assert len(got) == 2 * 2 * 6 and sum(r.avg_energy is not None for r in got) == 2

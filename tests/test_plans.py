@@ -41,3 +41,17 @@ def test_run_filter_is_pushed_into_the_scan(spark, small_dir):
     df.collect()
     plan = physical_plan(df)
     assert re.search(r"PushedFilters: \[[^\]]*EqualTo\(run_id,", plan), plan
+
+
+def test_response_bodies_are_never_shuffled(spark, small_dir, capsys):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        jobs.energy_history_upsert(spark, small_dir).explain("formatted")
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    steps = re.split(r"\n\n+", capsys.readouterr().out)
+    exchanges = [step for step in steps if re.match(r"\(\d+\) Exchange", step)]
+    assert exchanges and not [step for step in exchanges if "body#" in step.split("Arguments")[0]]
+    scans = [step for step in steps if re.match(r"\(\d+\) Scan parquet", step) and "body#" in step]
+    assert len([step for step in scans if "grid_responses" in step]) == 2
+    assert len(scans) <= 5

@@ -172,7 +172,7 @@ def first_n_per_key(spark: SparkSession, tables_dir: str, run_id: int | None = N
     grid_top = first_n(grid, "city_id",
                        [F.col("date"), F.col("seq"), F.col("response_id"), F.col("value")],
                        energy_n, ["response_id", "seq"])
-    weather = payloads.weather_rows(payloads.unique_responses(a.weather_responses.where(this_run)))
+    weather = payloads.weather_rows(a.weather_responses.where(this_run), once=True)
     weather_top = first_n(weather, "city_id",
                           [F.col("date"), F.col("datatype"), F.col("response_id"), F.col("page"),
                            F.col("attributes").asc_nulls_first(), F.col("value").asc_nulls_first(),
@@ -461,8 +461,9 @@ def time_series_one_city(spark: SparkSession, tables_dir: str, city_id: int | No
     The default city is the smallest city id in the weather table.
     """
     _, w, e = _history(spark, tables_dir)
-    city = F.lit(city_id) if city_id is not None else w.agg(F.min("city_id")).scalar()
-    return time_series_city(w, e, city)
+    if city_id is None:  # read first, so that the city reaches the scans as a literal
+        city_id = w.agg(F.min("city_id")).first()[0]
+    return time_series_city(w, e, F.lit(city_id))
 
 
 def energy_daily_by_region_type(spark: SparkSession, tables_dir: str) -> DataFrame:

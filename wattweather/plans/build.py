@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from wattweather.functions.columns import tenths_c_to_f
 from wattweather.operators.resample import fill_day_gaps
-from wattweather.sources.payloads import grid_rows, series_rows, unique_responses, weather_rows
+from wattweather.sources.payloads import grid_rows, series_rows, weather_rows
 
 TEMPERATURE_TYPES = ("TMAX", "TMIN")
 
@@ -53,7 +53,7 @@ def pivot_temperatures(readings: DataFrame, keys: list[str]) -> DataFrame:
 
 def build_weather(weather_responses: DataFrame, runs: DataFrame) -> DataFrame:
     """Daily maximum and minimum temperature per run, city and day."""
-    return build_weather_from_rows(weather_rows(unique_responses(weather_responses)), runs)
+    return build_weather_from_rows(weather_rows(weather_responses, once=True), runs)
 
 
 def build_weather_from_rows(rows: DataFrame, runs: DataFrame) -> DataFrame:
@@ -107,15 +107,12 @@ def build_energy(grid_responses: DataFrame, series_responses: DataFrame, cities:
     A city-run uses the fallback only when it has no primary item at all in
     the window, so a city never mixes sources within one run.
     """
-    grid = unique_responses(grid_responses)
-    hours = fallback_candidates(series_rows(unique_responses(series_responses)), runs)
-    # Only city-runs with fallback hours need the check for primary items, so
-    # only their grid responses are parsed a second time, picked from the
-    # scan by a semi-join before anything is shuffled.
-    wanted = hours.select("run_id", "city_id").distinct()
-    checked = grid_rows(unique_responses(
-        grid_responses.join(wanted, ["run_id", "city_id"], "left_semi"), spread_out=False))
-    return _energy(primary_energy(grid_rows(grid), runs), hours, cities,
+    hours = fallback_candidates(series_rows(series_responses, once=True), runs)
+    # The check for primary items parses the periods a second time: joining the
+    # responses to the few city-runs in question could shuffle their bodies.
+    # Copies do not change which city-runs have items, so they stay.
+    checked = grid_rows(grid_responses)
+    return _energy(primary_energy(grid_rows(grid_responses, once=True), runs), hours, cities,
                    _covered(primary_energy(checked, runs)))
 
 

@@ -13,21 +13,26 @@ applied, and applying a run twice changes nothing.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattweather.plans.build import ENERGY_COLUMNS, build_energy, build_weather, pivot_temperatures
 from wattweather.plans.runs import run_windows
-from wattweather.sources.payloads import unique_responses, weather_rows
+from wattweather.sources.payloads import weather_rows
 from wattweather.sources.tables import Archive
 
+# Stored rows whose run is not in the run log are kept until a run replaces them.
+BEFORE_ALL_RUNS = datetime(1, 1, 1)
+
 WEATHER_HISTORY_COLUMNS = ["city_id", "date", "tmax", "tmin", "run_id"]
 ENERGY_HISTORY_COLUMNS = ENERGY_COLUMNS + ["run_id"]
 
 
 def latest_weather(built: DataFrame) -> DataFrame:
     """Per ``(city_id, date)`` the row of the latest-started run."""
-    order = F.col("started_at")
+    order = F.coalesce("started_at", F.lit(BEFORE_ALL_RUNS))
     return (built.groupBy("city_id", "date")
             .agg(F.max_by("tmax", order).alias("tmax"),
                  F.max_by("tmin", order).alias("tmin"),
@@ -36,9 +41,10 @@ def latest_weather(built: DataFrame) -> DataFrame:
 
 def latest_energy(built: DataFrame) -> DataFrame:
     """Per ``(city_id, date)`` all rows of the latest-started run."""
-    newest = F.max("started_at").over(Window.partitionBy("city_id", "date"))
+    start = F.coalesce("started_at", F.lit(BEFORE_ALL_RUNS))
+    newest = F.max(start).over(Window.partitionBy("city_id", "date"))
     return (built.withColumn("_newest", newest)
-            .where(F.col("started_at") == F.col("_newest"))
+            .where(start == F.col("_newest"))
             .select(*ENERGY_HISTORY_COLUMNS))
 
 
@@ -64,7 +70,7 @@ def merge_weather_run(table: DataFrame, run_rows: DataFrame, runs: DataFrame) ->
     starts = F.broadcast(runs.select("run_id", "started_at"))
     both = (table.select(*WEATHER_HISTORY_COLUMNS)
             .unionByName(run_rows.select(*WEATHER_HISTORY_COLUMNS))
-            .join(starts, "run_id"))
+            .join(starts, "run_id", "left"))
     return latest_weather(both).select(*WEATHER_HISTORY_COLUMNS)
 
 
@@ -78,7 +84,7 @@ def merge_energy_run(table: DataFrame, run_rows: DataFrame, runs: DataFrame) ->
     old = table.select(*ENERGY_HISTORY_COLUMNS)
     new = run_rows.select(*ENERGY_HISTORY_COLUMNS)
     already = new.select("run_id").distinct()
-    both = (old.join(already, "run_id", "left_anti").unionByName(new)).join(starts, "run_id")
+    both = (old.join(already, "run_id", "left_anti").unionByName(new)).join(starts, "run_id", "left")
     return latest_energy(both)
 
 
@@ -118,7 +124,7 @@ def rebuild_weather_window(archive: Archive, as_of: str, days: int) -> DataFrame
     start = F.date_sub(end, days)
     ok = F.broadcast(run_windows(archive.ingest_runs).select("run_id"))
     responses = archive.weather_responses.join(ok, "run_id", "left_semi")
-    rows = (weather_rows(unique_responses(responses), carry=["fetched_at"])
+    rows = (weather_rows(responses, carry=["fetched_at"], once=True)
             .where(F.col("datatype").isin("TMAX", "TMIN") & F.col("date").between(start, end)))
     fetch = F.struct("fetched_at", "response_id")
     by_day = Window.partitionBy("city_id", "date")

@@ -2,7 +2,8 @@
 
 Each output is a folder of CSV part files with a header row and no index
 column, written by the executors in parallel.  Reading uses a fixed schema
-(never inference), so dates parse as dates and empty fields as nulls, and a
+(never inference), so dates parse as dates; nulls are
+written as \\N, so blank texts and outer spaces read back as they were.  A
 missing output is an error rather than an empty table.
 """
 
@@ -30,7 +31,10 @@ ENERGY_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()),
 ])
 
-_OPTIONS = {"header": "true", "dateFormat": "yyyy-MM-dd", "nullValue": "", "emptyValue": ""}
+_OPTIONS = {"header": "true", "dateFormat": "yyyy-MM-dd", "nullValue": "\\N",
+            "emptyValue": '""', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# A quoted empty field is an empty text; Spark's reader names it by what it stands for.
+_READ_OPTIONS = _OPTIONS | {"emptyValue": ""}
 
 
 def write_csv_table(df: DataFrame, path: str) -> int:
@@ -57,5 +61,5 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> Data
     ``enforceSchema`` is off so the header is checked against the schema's
     column names.
     """
-    return (spark.read.schema(schema).options(**_OPTIONS)
+    return (spark.read.schema(schema).options(**_READ_OPTIONS)
             .option("enforceSchema", "false").option("mode", "FAILFAST").csv(path))

@@ -5,13 +5,9 @@ read as text and then cast, so bare and quoted numbers both work.  Parsing is
 narrow (no shuffle): a body that is null, truncated or not JSON simply yields
 no rows.
 
-Repeated landings of one response are identical copies, and
-``unique_responses`` keeps one of each before parsing.  Only the response
-ids are aggregated over the whole archive; the few ids that occur more than
-once select the rows that need a whole-row ``distinct`` (a hash aggregate
-whose partial step collapses copies before they are shuffled, so even an id
-copied a great many times never lands on one task).  All other rows go to
-the parser untouched, without a shuffle of their bodies.
+Repeated landings of one response are identical copies.  The ``*_rows``
+functions drop them on request after parsing: what is shuffled by response id
+is the array of parsed items with the fields that a job uses, never the body.
 
 Every parsed row carries its position inside the body (``pos``, or ``seq``
 for the grid feed).
@@ -26,7 +22,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wattweather.functions.columns import as_number, date_prefix, hour_stamp, iso_date
-from wattweather.sources.tables import spread
 
 PAGE_STRIDE = 4294967296  # 2**32: seq = page * PAGE_STRIDE + position in the page
 
@@ -62,29 +57,24 @@ SERIES_BODY = T.StructType([
 FEEDS = ("weather", "grid", "series")
 
 
-def unique_responses(responses: DataFrame, spread_out: bool = True) -> DataFrame:
-    """One row per response id: repeated landings are dropped.
+def _parsed(responses: DataFrame, keep: Sequence[str], items: Column, once: bool) -> DataFrame:
+    """The kept columns and the parsed ``items``; with ``once``, one row per response id."""
+    parsed = responses.select(*keep, items.alias("items"))
+    return parsed.dropDuplicates(["response_id"]) if once else parsed
 
-    With ``spread_out`` the result is spread over every core when the input
-    has fewer splits than the cluster has slots (see ``spread``).
-    """
-    repeated_ids = (responses.groupBy("response_id").agg(F.count(F.lit(1)).alias("_copies"))
-                    .where(F.col("_copies") > 1).select("response_id"))
-    once = responses.join(repeated_ids, "response_id", "left_anti")
-    repeated = responses.join(repeated_ids, "response_id", "left_semi").distinct()
-    unique = once.unionByName(repeated)
-    return spread(unique, like=responses) if spread_out else unique
 
+def weather_rows(responses: DataFrame, carry: Sequence[str] = (), once: bool = False) -> DataFrame:
+    """Readings of weather bodies, one per ``results`` element.
 
-def weather_rows(responses: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-    """Readings of weather bodies, one per ``results`` element, copies kept.
+    Repeated landings count once with ``once``, else each time.
 
     Columns: response_id, run_id, city_id, station_id, page, pos, date,
     datatype, attributes, value, then the ``carry`` columns of the response.
     """
     body = F.from_json("body", WEATHER_BODY)
-    elements = responses.select("response_id", "run_id", "city_id", "station_id", "page", *carry,
-                                F.posexplode(body["results"]).alias("pos", "e"))
+    keys = ["response_id", "run_id", "city_id", "station_id", "page", *carry]
+    elements = _parsed(responses, keys, body["results"], once).select(
+        *keys, F.posexplode("items").alias("pos", "e"))
     return (elements
             .select("response_id", "run_id", "city_id", "station_id", "page", "pos",
                     date_prefix("e.date").alias("date"),
@@ -94,14 +84,17 @@ def weather_rows(responses: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
             .where(F.col("date").isNotNull()))
 
 
-def grid_rows(responses: DataFrame) -> DataFrame:
-    """Daily items of grid bodies, one per ``response.data`` element, copies kept.
+def grid_rows(responses: DataFrame, once: bool = False) -> DataFrame:
+    """Daily items of grid bodies, one per ``response.data`` element.
+
+    Repeated landings count once with ``once``, else each time.
 
     ``seq`` is ``page * 2**32 + position`` and identifies an item across copies.
     """
     body = F.from_json("body", GRID_BODY)
-    items = responses.select("response_id", "run_id", "city_id", "region_code", "page",
-                             F.posexplode(body["response"]["data"]).alias("pos", "e"))
+    keys = ["response_id", "run_id", "city_id", "region_code", "page"]
+    items = _parsed(responses, keys, body["response"]["data"], once).select(
+        *keys, F.posexplode("items").alias("pos", "e"))
     return (items
             .select("response_id", "run_id", "city_id", "region_code", "page",
                     (F.col("page").cast("long") * PAGE_STRIDE + F.col("pos")).alias("seq"),
@@ -114,8 +107,10 @@ def grid_rows(responses: DataFrame) -> DataFrame:
             .where(F.col("date").isNotNull()))
 
 
-def series_rows(responses: DataFrame) -> DataFrame:
-    """Hourly pairs of the first series of each fallback body, copies kept.
+def series_rows(responses: DataFrame, once: bool = False) -> DataFrame:
+    """Hourly pairs of the first series of each fallback body.
+
+    Repeated landings count once with ``once``, else each time.
 
     A pair whose stamp is not a ``YYYYMMDDHH`` date-hour is dropped alone.
     Units default to the empty text.  The body is parsed into a column
@@ -123,7 +118,8 @@ def series_rows(responses: DataFrame) -> DataFrame:
     parse would run the parse again for every pair.
     """
     first = F.get(F.from_json("body", SERIES_BODY)["series"], 0)
-    parsed = responses.select("response_id", "run_id", "city_id", "series_id", first.alias("s"))
+    parsed = _parsed(responses, ["response_id", "run_id", "city_id", "series_id"], first, once).withColumnRenamed(
+        "items", "s")
     pairs = parsed.select("response_id", "run_id", "city_id", "series_id",
                           F.coalesce(F.col("s.units"), F.lit("")).alias("value_units"),
                           F.posexplode("s.data").alias("pos", "p"))
@@ -137,17 +133,17 @@ def series_rows(responses: DataFrame) -> DataFrame:
 
 def weather_readings(responses: DataFrame) -> DataFrame:
     """One row per reported reading; each landed response counts once."""
-    return weather_rows(unique_responses(responses)).drop("pos")
+    return weather_rows(responses, once=True).drop("pos")
 
 
 def grid_readings(responses: DataFrame) -> DataFrame:
     """One row per daily grid item; each landed response counts once."""
-    return grid_rows(unique_responses(responses))
+    return grid_rows(responses, once=True)
 
 
 def fallback_hourly(responses: DataFrame) -> DataFrame:
     """One row per hour stamp of the first fallback series; copies count once."""
-    return series_rows(unique_responses(responses)).drop("pos")
+    return series_rows(responses, once=True).drop("pos")
 
 
 def _row_count(feed: str) -> Column:
@@ -182,4 +178,4 @@ def response_outcomes(responses: DataFrame, feed: str) -> DataFrame:
 
     The parse is narrow; only the small outcome rows are de-duplicated.
     """
-    return landing_outcomes(spread(responses), feed).distinct()
+    return landing_outcomes(responses, feed).distinct()
