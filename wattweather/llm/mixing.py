@@ -54,7 +54,7 @@ def draw_shards(quotas: np.ndarray, slots_per_shard: int, seed: int) -> np.ndarr
             counts, room = counts + drawn, room - int(drawn.sum())
         owed -= counts
         rows.append(counts)
-    return np.array(rows, dtype=np.int64).reshape(-1, len(quotas))
+    return np.array(rows, dtype=np.int64).reshape(len(rows), len(quotas))
 
 
 def _laid_out(docs: DataFrame, source_col: str, order_cols: Sequence[str], parts: int) -> DataFrame:
