@@ -3,9 +3,10 @@
 The 5-word shingles of a text are numbered by occurrence.  Each of many hash
 functions picks the smallest few of them, and these, kept in text order, make
 one bucket key; texts share a key with a chance that falls steeply with their
-edit similarity.  In each bucket all texts are compared with one leader, and
-those unlike it are compared among themselves in the same way, so no pair list
-grows with the square of a bucket and no similar text is passed over.
+edit similarity.  In each bucket all texts are compared with a few leaders.
+Those unlike every leader are compared with eight times as many new ones, so
+no pair list grows with the square of a bucket, and a bucket of texts that only
+share a passage is worked off in a few passes.
 """
 
 from __future__ import annotations
@@ -27,24 +28,34 @@ SHINGLE = 5
 TABLES = 28
 # Shingles in a key.  Texts with few shingles need shorter keys; the ranges overlap,
 # so that two texts whose lengths differ by a fifth always share one kind.
-PICKS, SHORT_PICKS = 6, 2
-LONG_FROM, SHORT_TO = 24, 30
-
-
-def bucket_keys(words: np.ndarray) -> np.ndarray:
-    """The Order MinHash keys of a text, given its word hashes."""
+PICKS, SHORT_PICKS = 6, 4
+LONG_FROM, SHORT_TO = 20, 26
+# Hash functions whose minimum two texts must share to be aligned at all: at a
+# similarity of 0.8 fewer are shared by one pair in ten thousand.
+SHARED_MINIMA = 14
+# How many times more leaders each pass has in a bucket than the one before.
+MORE_LEADERS = 8
+SALTS = mix(np.arange(1, TABLES + 1, dtype=np.uint64))
+
+
+def signature(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The Order MinHash keys of a text, given its word hashes, and each function's minimum."""
     labels = numbered(grams(words, SHINGLE))
     kinds = [PICKS] * (len(labels) >= LONG_FROM) + [SHORT_PICKS] * (len(labels) <= SHORT_TO)
-    keys = []
-    for table in range(TABLES):
-        order = mix(labels ^ mix(np.array([table + 1], np.uint64)))
+    keys, minima = [], []
+    step = max(1, 100_000 // len(labels))
+    for table in range(0, TABLES, step):
+        salts = SALTS[table:table + step, None]
+        order = mix(labels ^ salts)
+        minima.append(mix(order.min(axis=1) ^ salts[:, 0]))
         for picks in kinds:
-            least = np.argpartition(order, picks)[:picks] if picks < len(order) else np.arange(len(order))
-            key = np.array([table * 8 + picks], np.uint64)
-            for label in labels[np.sort(least)]:
+            count = min(picks, len(labels))
+            least = np.argpartition(order, count - 1, axis=1)[:, :count]
+            key = salts[:, 0] + np.uint64(picks)
+            for label in labels[np.sort(least, axis=1)].T:
                 key = mix(key * np.uint64(31) + label)
-            keys.append(key[0])
-    return np.array(keys, np.uint64).view(np.int64)
+            keys.append(key)
+    return np.concatenate(keys).view(np.int64), (np.concatenate(minima) >> np.uint64(33)).astype(np.int32)
 
 
 def alignment_similarity(a: np.ndarray, b: np.ndarray, threshold: float) -> float:
@@ -103,30 +114,40 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         for batch in batches:
             for i in range(0, len(batch), 1000):
                 part = batch.iloc[i:i + 1000]
-                yield pd.DataFrame({"key": part["text_key"],
-                                    "buckets": [bucket_keys(words) for words in word_hashes(part["text"].tolist())]})
+                signed = [signature(words) if len(words) else (None, None) for words in word_hashes(part["text"].tolist())]
+                yield pd.DataFrame({"key": part["text_key"], "buckets": [keys for keys, _ in signed],
+                                    "minima": [minima for _, minima in signed]})
 
     signed = materialize(keyed.where(F.length("text") > 0).select("text_key", "text")
-                         .mapInPandas(sign, "key long, buckets array<long>"))
+                         .mapInPandas(sign, "key long, buckets array<long>, minima array<int>"))
     entries = signed.select("key", F.explode("buckets").alias("bucket"))
-    leaders = entries.groupBy("bucket").agg(F.min("key").alias("leader"), F.max("key").alias("last"))
-    members = materialize(entries.join(leaders.where("leader < last").select("bucket"), "bucket")
-                          .select("bucket", "key").distinct())
+    shared = entries.groupBy("bucket").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low < high")
+    members = materialize(entries.join(shared.select("bucket"), "bucket").distinct()
+                          .join(signed.groupBy("key").agg(F.first("minima").alias("minima")), "key"))
     texts = materialize(keyed.join(members.select(F.col("key").alias("text_key")).distinct(), "text_key")
                         .groupBy(F.col("text_key").alias("key")).agg(F.first("text").alias("text")))
-    links, checked = None, None
+    checked, slots = None, 1
     while not members.isEmpty():
-        leaders = members.groupBy("bucket").agg(F.min("key").alias("leader"))
-        led = members.join(leaders, "bucket").where("key > leader")
-        pairs = led.select("leader", "key").distinct()
+        # The smallest key of each slot leads; every text of the bucket meets all its leaders.
+        leaders = (members.groupBy("bucket", F.pmod(F.xxhash64("key", F.lit(slots)), F.lit(slots)).alias("slot"))
+                   .agg(F.min_by(F.struct("key", "minima"), "key").alias("leader"))
+                   .groupBy("bucket").agg(F.collect_list("leader").alias("leaders")))
+        led = members.join(leaders, "bucket")
+        near = led.select("bucket", "key", F.explode(F.filter("leaders", lambda leader: (
+            leader["key"] != F.col("key")) & (F.size(F.array_intersect(leader["minima"], F.col("minima"))) >= SHARED_MINIMA)
+        )).alias("leader")).select("bucket", "key", F.col("leader.key").alias("leader"))
+        pairs = near.select(F.least("leader", "key").alias("leader"), F.greatest("leader", "key").alias("key")).distinct()
         if checked is not None:
             pairs = pairs.join(checked, ["leader", "key"], "left_anti")
         found = materialize(_verified(pairs, texts, threshold))
         checked = found if checked is None else checked.union(found)
-        links = checked.where("alike")
-        unlike = led.join(checked.where("not alike"), ["leader", "key"]).select("bucket", "key")
-        more = unlike.groupBy("bucket").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low < high")
-        members = materialize(unlike.join(more.select("bucket"), "bucket"))
+        alike = checked.where("alike").select(F.col("leader").alias("a"), F.col("key").alias("b"))
+        linked = near.join(alike, (F.least("leader", "key") == F.col("a")) & (F.greatest("leader", "key") == F.col("b")))
+        rest = (led.where(~F.exists("leaders", lambda leader: leader["key"] == F.col("key")))
+                .select("bucket", "key", "minima")
+                .join(linked.select("bucket", "key").distinct(), ["bucket", "key"], "left_anti"))
+        members, slots = materialize(rest), slots * MORE_LEADERS
+    links = checked.where("alike") if checked is not None else None
     rows = keyed.select("id", "text_key")
     if links is None:
         grouped = rows.withColumn("component", F.col("text_key"))
