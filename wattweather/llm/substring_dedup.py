@@ -5,6 +5,11 @@ names, so equal windows always meet; neighbouring windows with the same hash
 travel as one segment.  Each shard builds an FM-index of its segments and
 streams their windows through a backward search.  Windows with several matches
 are removed wherever they are not the first.
+
+A passage that very many documents share would send all of them to one shard.
+Segments of such hot hashes are dealt over all shards by document, and each
+shard passes on the first place it found for each of their windows; the first
+of these places is the passage's origin.
 """
 
 from __future__ import annotations
@@ -19,11 +24,15 @@ from pyspark.sql import functions as F
 from wattweather.llm.fm_index import FMIndex
 from wattweather.llm.shingles import SPREAD, grams, mix, word_hashes
 from wattweather.llm.text import present
+from wattweather.session import materialize
 
 WINDOW = 20
 ANCHOR = 8
 # A pattern is a window cut into phrases: one search step covers five words.
 PHRASE = 5
+# One document in so many is read to find the hot hashes, which changes only where work is done.
+HOT_SAMPLE = 16
+FOUND = "row_key long, start int, stop int, anchor long, digest long"
 
 
 def window_segments(words: np.ndarray) -> list[tuple[int, int, bytes]]:
@@ -41,13 +50,17 @@ def window_segments(words: np.ndarray) -> list[tuple[int, int, bytes]]:
 
 
 def later_windows(segments: pd.DataFrame) -> pd.DataFrame:
-    """``row_key``, ``start``, ``stop``: words in windows of one shard that also start earlier."""
-    nothing = pd.DataFrame({"row_key": pd.Series(dtype="int64"), "start": pd.Series(dtype="int32"),
-                            "stop": pd.Series(dtype="int32")})
-    # An anchor found once cannot belong to a repeated window.
-    segments = segments[segments["anchor"].duplicated(keep=False)]
+    """What one shard finds in its segments.
+
+    Rows without a ``digest`` are words in windows that also start earlier:
+    ``row_key``, ``start`` and ``stop``.  Rows with one are the first places of the
+    windows of hot segments, which other shards may hold too.
+    """
+    # An anchor found once cannot belong to a repeated window, unless other shards have it.
+    segments = segments[segments["anchor"].duplicated(keep=False) | segments["hot"]]
     if segments.empty:
-        return nothing
+        return pd.DataFrame({"id": segments["id"], "row_key": segments["row_key"], "start": segments["start"],
+                             "stop": segments["start"], "anchor": segments["anchor"], "digest": segments["anchor"]})
     segments = segments.sort_values(["id", "start", "row_key"], na_position="first")
     # A blank word behind each segment gives every chain of phrases an end mark of its own.
     words = np.frombuffer(b"".join(x for found in segments["words"] for x in (found, bytes(4))), "<u4").astype(np.uint64)
@@ -65,22 +78,40 @@ def later_windows(segments: pd.DataFrame) -> pd.DataFrame:
     windows = np.flatnonzero(left > WINDOW)
     low, high = FMIndex(symbols, following, WINDOW // PHRASE).search(
         symbols[windows[:, None] + np.arange(0, WINDOW, PHRASE)])
-    again = high - low > 1
-    windows, low = windows[again], low[again]
-    if not len(windows):
-        return nothing
     start = segments["start"].to_numpy()[segment[windows]] + windows - (ends - lengths)[segment[windows]]
     document = pd.factorize(segments["id"], use_na_sentinel=False)[0][segment[windows]]
-    order = np.lexsort((start, document))
+    again = np.flatnonzero(high - low > 1)
+    order = again[np.lexsort((start[again], document[again]))]
     _, first, which = np.unique(low[order], return_index=True, return_inverse=True)
     origin = order[first[which]]
-    later = order[(document[order] != document[origin]) | (start[order] != start[origin])]
-    later.sort()
+    is_later = np.zeros(len(windows), bool)
+    is_later[order[(document[order] != document[origin]) | (start[order] != start[origin])]] = True
+    later, firsts = np.flatnonzero(is_later), np.flatnonzero(~is_later & segments["hot"].to_numpy()[segment[windows]])
     begin, seg = start[later], segment[windows[later]]
     opens = np.flatnonzero(np.concatenate([[True], (np.diff(begin) != 1) | (np.diff(seg) != 0)])[:len(later)])
     closes = np.concatenate([opens[1:], [len(later)]])[:len(opens)] - 1
-    return pd.DataFrame({"row_key": segments["row_key"].to_numpy()[seg[opens]], "start": begin[opens].astype("int32"),
-                         "stop": (begin[closes] + WINDOW).astype("int32")})
+    digest = np.zeros(len(firsts), np.uint64)
+    for i in range(WINDOW):
+        digest = digest * SPREAD + words[windows[firsts] + i]
+    rows = segments[["id", "row_key", "anchor"]].iloc[np.concatenate([seg[opens], segment[windows[firsts]]])]
+    return rows.assign(start=np.concatenate([begin[opens], start[firsts]]).astype("int32"),
+                       stop=np.concatenate([begin[closes], start[firsts]]).astype("int32") + WINDOW,
+                       digest=pd.array(mix(digest).view(np.int64), "Int64").insert(0, pd.NA).take(
+                           np.concatenate([np.zeros(len(opens), int), np.arange(len(firsts)) + 1])))[
+        ["id", "row_key", "start", "stop", "anchor", "digest"]]
+
+
+def hot_anchors(rows: DataFrame, shards: int) -> np.ndarray:
+    """Anchors with more segments than a quarter of an average shard, at most ``4 * shards``."""
+    def anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for words in word_hashes(batch["text"].tolist()):
+                yield pd.DataFrame({"anchor": [anchor for anchor, _, _ in window_segments(words)]}, dtype="int64")
+
+    counts = materialize(rows.where(F.pmod("row_key", F.lit(HOT_SAMPLE)) == 0).select("text")
+                         .mapInPandas(anchors, "anchor long").groupBy("anchor").count())
+    total = counts.agg(F.sum("count")).first()[0] or 0
+    return np.array([r.anchor for r in counts.where(F.col("count") * 4 * shards > total).collect()], np.int64)
 
 
 def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -100,6 +131,8 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
                        text.cast("binary").alias("text"))
     id_type = rows.schema["id"].dataType.simpleString()
 
+    hot = docs.sparkSession.sparkContext.broadcast(hot_anchors(rows, shards))
+
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for i in range(0, len(batch), 500):
@@ -107,12 +140,22 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
                 found = [window_segments(words) for words in word_hashes(part["text"].tolist())]
                 repeat = np.repeat(np.arange(len(part)), [len(f) for f in found])
                 out = pd.DataFrame([s for f in found for s in f], columns=["anchor", "start", "words"])
-                yield out.assign(id=part["id"].to_numpy()[repeat], row_key=part["row_key"].to_numpy()[repeat])[
-                    ["id", "row_key", "anchor", "start", "words"]]
-
-    segments = rows.mapInPandas(cut, f"id {id_type}, row_key long, anchor long, start int, words binary")
-    ranges = (segments.groupBy(F.pmod("anchor", F.lit(shards)).alias("shard"))
-              .applyInPandas(later_windows, "row_key long, start int, stop int")
+                yield out.assign(id=part["id"].to_numpy()[repeat], row_key=part["row_key"].to_numpy()[repeat],
+                                 hot=np.isin(out["anchor"].to_numpy(np.int64), hot.value))[
+                    ["id", "row_key", "anchor", "start", "words", "hot"]]
+
+    segments = rows.mapInPandas(
+        cut, f"id {id_type}, row_key long, anchor long, start int, words binary, hot boolean")
+    dealt_by = F.when(F.col("hot"), F.xxhash64("anchor", "row_key")).otherwise(F.col("anchor"))
+    found = materialize(segments.groupBy(F.pmod(dealt_by, F.lit(shards)).alias("shard"))
+                        .applyInPandas(later_windows, f"id {id_type}, {FOUND}"))
+    firsts = found.where("digest is not null")
+    origins = (firsts.groupBy("anchor", "digest").agg(F.min(F.struct("id", "start")).alias("origin"),
+                                                      F.count("*").alias("places")).where("places > 1"))
+    elsewhere = firsts.join(origins, ["anchor", "digest"]).where(
+        ~(F.col("id").eqNullSafe(F.col("origin.id")) & (F.col("start") == F.col("origin.start"))))
+    ranges = (found.where("digest is null").select("row_key", "start", "stop")
+              .union(elsewhere.select("row_key", "start", "stop"))
               .groupBy("row_key").agg(F.collect_set(F.struct("start", "stop")).alias("ranges"))
               .select("row_key", F.col("ranges.start").alias("starts"), F.col("ranges.stop").alias("stops")))
 
