@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from wattweather.llm import substring_dedup
 from wattweather.llm.bpe import decode_ids, default_vocabulary, encode_texts
 from wattweather.llm.fingerprints import fingerprint_documents, likeness
 from wattweather.llm.language_id import fit_languages, identify_languages
@@ -100,6 +101,27 @@ def test_repeated_passages(docs, empty):
     assert drop_repeated_passages(empty).count() == 0
 
 
+def test_passage_in_very_many_documents(spark, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "HOT_SAMPLE", 1)
+    passage = text_of(1, 40)
+    rows = [(i, f"{text_of(100 + i, 25)} {passage} {text_of(500 + i, 25)}") for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    keyed = docs.selectExpr("doc_id as row_key", "cast(text as binary) as text")
+    assert len(substring_dedup.hot_anchors(keyed, 4)) > 0
+    found = {r.id: r for r in drop_repeated_passages(docs, shards=4).collect()}
+    assert found[0].n_removed == 0 and found[0].kept_text == rows[0][1]
+    for i, text in rows[1:]:
+        assert found[i].n_removed == 40 and found[i].kept_text == text.replace(passage + " ", "")
+
+
+def test_unlike_texts_with_a_common_passage(spark):
+    # Each text comes with a near copy; all share a passage that is half of them.
+    texts = [f"{text_of(1, 30)} {text_of(100 + i, 30)}" for i in range(60)]
+    rows = [(2 * i + j, text + end) for i, text in enumerate(texts) for j, end in enumerate(("", " more."))]
+    group = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.id: r.group_id for r in group.collect()} == {i: i // 2 * 2 for i in range(120)}
+
+
 def test_near_duplicates(docs, empty):
     group = {r.id: r.group_id for r in near_duplicate_groups(docs).collect()}
     assert group[4] == group[5] == group[6] == 4 and group[0] == group[1] == 0
