@@ -55,12 +55,6 @@ def piece_table(tokenizer: Tokenizer) -> list[bytes]:
     return [name.encode() if i in added else bytes(byte_of[c] for c in name) for i, name in enumerate(names)]
 
 
-def _cut(values: pa.Array, ends: np.ndarray, width: int) -> pa.Array:
-    """Rows of ``values``' data buffer that end at the given items of ``width`` bytes."""
-    offsets = pa.array(np.concatenate([[0], ends]) * width, pa.int64())
-    return pa.Array.from_buffers(pa.large_binary(), len(ends), [None, offsets.buffers()[1], values])
-
-
 class WordTable:
     """Token ids of distinct words, as bytes, kept in the given dictionary."""
 
