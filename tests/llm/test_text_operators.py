@@ -122,6 +122,18 @@ def test_unlike_texts_with_a_common_passage(spark):
     assert {r.id: r.group_id for r in group.collect()} == {i: i // 2 * 2 for i in range(120)}
 
 
+def test_copies_of_one_original_that_are_unlike_each_other(spark):
+    original = text_of(1, 300).split()
+    rows = [(0, " ".join(original))]
+    for i in range(1, 101):
+        copy = list(original)
+        for j in range(5):
+            copy[20 + 60 * j + (i * (2 * j + 3)) % 40] = f"edit{i}n{j}"
+        rows.append((i, " ".join(copy)))
+    group = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.group_id for r in group.collect()} == {0}
+
+
 def test_near_duplicates(docs, empty):
     group = {r.id: r.group_id for r in near_duplicate_groups(docs).collect()}
     assert group[4] == group[5] == group[6] == 4 and group[0] == group[1] == 0

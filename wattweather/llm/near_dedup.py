@@ -3,10 +3,10 @@
 The 5-word shingles of a text are numbered by occurrence.  Each of many hash
 functions picks the smallest few of them, and these, kept in text order, make
 one bucket key; texts share a key with a chance that falls steeply with their
-edit similarity.  In each bucket all texts are compared with a few leaders.
-Those unlike every leader are compared with eight times as many new ones, so
-no pair list grows with the square of a bucket, and a bucket of texts that only
-share a passage is worked off in a few passes.
+edit similarity.  In each bucket all texts are compared with a few leaders, then
+with eight times as many new ones, and so on, until those that have not led are
+one component.  Texts that a chain of links joins already are not compared, and
+the text with most links leads first, so that an original soon joins its copies.
 """
 
 from __future__ import annotations
@@ -121,39 +121,50 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     signed = materialize(keyed.where(F.length("text") > 0).select("text_key", "text")
                          .mapInPandas(sign, "key long, buckets array<long>, minima array<int>"))
     entries = signed.select("key", F.explode("buckets").alias("bucket"))
-    shared = entries.groupBy("bucket").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low < high")
-    members = materialize(entries.join(shared.select("bucket"), "bucket").distinct()
-                          .join(signed.groupBy("key").agg(F.first("minima").alias("minima")), "key"))
+    shared = entries.groupBy("bucket").agg(F.min("key").alias("main"), F.max("key").alias("high")).where("main < high")
+    members = materialize(entries.join(shared.select("bucket", "main"), "bucket").distinct()
+                          .join(signed.groupBy("key").agg(F.first("minima").alias("minima")), "key")
+                          .withColumns({"component": F.col("key"), "links": F.lit(0).cast("long")}))
     texts = materialize(keyed.join(members.select(F.col("key").alias("text_key")).distinct(), "text_key")
                         .groupBy(F.col("text_key").alias("key")).agg(F.first("text").alias("text")))
-    checked, slots = None, 1
+    checked, labels, slots = None, None, 0
     while not members.isEmpty():
-        # The smallest key of each slot leads; every text of the bucket meets all its leaders.
-        leaders = (members.groupBy("bucket", F.pmod(F.xxhash64("key", F.lit(slots)), F.lit(slots)).alias("slot"))
-                   .agg(F.min_by(F.struct("key", "minima"), "key").alias("leader"))
+        # One text of the bucket's main component leads, and one of each slot of the others.
+        slot = F.when(F.col("component") == F.col("main"), -1)
+        if slots:
+            slot = slot.otherwise(F.pmod(F.xxhash64("key", F.lit(slots)), F.lit(slots)))
+        leaders = (members.withColumn("slot", slot).where("slot is not null").groupBy("bucket", "slot")
+                   .agg(F.min_by(F.struct("key", "minima", "component"), F.struct(-F.col("links"), "key")).alias("leader"))
                    .groupBy("bucket").agg(F.collect_list("leader").alias("leaders")))
         led = members.join(leaders, "bucket")
-        near = led.select("bucket", "key", F.explode(F.filter("leaders", lambda leader: (
-            leader["key"] != F.col("key")) & (F.size(F.array_intersect(leader["minima"], F.col("minima"))) >= SHARED_MINIMA)
-        )).alias("leader")).select("bucket", "key", F.col("leader.key").alias("leader"))
+        near = led.select("key", F.explode(F.filter("leaders", lambda leader: (
+            leader["component"] != F.col("component"))
+            & (F.size(F.array_intersect(leader["minima"], F.col("minima"))) >= SHARED_MINIMA))["key"]).alias("leader"))
         pairs = near.select(F.least("leader", "key").alias("leader"), F.greatest("leader", "key").alias("key")).distinct()
         if checked is not None:
             pairs = pairs.join(checked, ["leader", "key"], "left_anti")
         found = materialize(_verified(pairs, texts, threshold))
         checked = found if checked is None else checked.union(found)
-        alike = checked.where("alike").select(F.col("leader").alias("a"), F.col("key").alias("b"))
-        linked = near.join(alike, (F.least("leader", "key") == F.col("a")) & (F.greatest("leader", "key") == F.col("b")))
-        rest = (led.where(~F.exists("leaders", lambda leader: leader["key"] == F.col("key")))
-                .select("bucket", "key", "minima")
-                .join(linked.select("bucket", "key").distinct(), ["bucket", "key"], "left_anti"))
-        members, slots = materialize(rest), slots * MORE_LEADERS
-    links = checked.where("alike") if checked is not None else None
+        if not found.where("alike").isEmpty():
+            alike = checked.where("alike").select(F.col("leader").alias("a"), F.col("key").alias("b"))
+            links = alike.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("links"))
+            labels = materialize(connected_components(alike).join(links, "node"))
+        # A leader has met its whole bucket and leaves; a bucket whose other texts are one component is done.
+        rest = led.where(~F.exists("leaders", lambda leader: leader["key"] == F.col("key"))).select(
+            "bucket", "key", "minima", "component", "links")
+        if labels is not None:
+            rest = rest.drop("component", "links").join(labels, F.col("key") == F.col("node"), "left").select(
+                "bucket", "key", "minima", F.coalesce("component", "key").alias("component"),
+                F.coalesce("links", F.lit(0)).alias("links"))
+        open_buckets = (rest.groupBy("bucket", "component").count().groupBy("bucket")
+                        .agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("parts"))
+                        .where("parts > 1").select("bucket", "main"))
+        members, slots = materialize(rest.join(open_buckets, "bucket")), max(slots, 1) * MORE_LEADERS
     rows = keyed.select("id", "text_key")
-    if links is None:
+    if labels is None:
         grouped = rows.withColumn("component", F.col("text_key"))
     else:
-        components = connected_components(links.select(F.col("leader").alias("a"), F.col("key").alias("b")))
-        grouped = rows.join(components, F.col("text_key") == F.col("node"), "left").select(
+        grouped = rows.join(labels, F.col("text_key") == F.col("node"), "left").select(
             "id", "text_key", F.coalesce("component", "text_key").alias("component"))
     names = grouped.groupBy("component").agg(F.min("id").alias("group_id"))
     return grouped.join(names, "component").select("id", "group_id", "text_key")
