@@ -9,7 +9,7 @@ checkpoint folder, so a lost executor costs no more than the stage at work.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattweather.llm.bpe import decode_ids, default_vocabulary, encode_texts
@@ -23,8 +23,8 @@ from wattweather.llm.language_id import (
 from wattweather.llm.line_dedup import drop_shared_lines
 from wattweather.llm.mixing import mixed_documents
 from wattweather.llm.near_dedup import near_duplicate_groups
-from wattweather.llm.text import present
-from wattweather.session import fresh_dir
+from wattweather.llm.text import lines, lower_ascii, present, strip_spaces
+from wattweather.session import fresh_dir, materialize
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -39,14 +39,29 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Remove lines found in ten or more documents.
 
-    A document that would lose over half its text is a copy rather than one
-    with boilerplate, and is left whole for the next stage to judge.
+    A document that would lose over half its text may be one of a group of
+    copies.  Of such documents, the one with the smallest id that holds a line
+    keeps it, so that a group of copies survives once.
     """
-    text = present(F.col("document.text"))
-    cleaned = drop_shared_lines(docs).withColumn("text", F.when(
-        2 * F.char_length("kept_text") >= F.char_length(text), F.col("kept_text")).otherwise(text))
-    new = {"text": F.col("text"), "n_chars": F.char_length("text").cast(docs.schema["n_chars"].dataType)}
-    return cleaned.select(*[new.get(c, F.col("document")[c]).alias(c) for c in docs.columns])
+    def hashes(text: Column) -> Column:
+        return F.transform(lines(lower_ascii(text)), lambda line: F.xxhash64(strip_spaces(line)))
+
+    text, kept = present(F.col("document.text")), F.col("kept_text")
+    copy = 2 * F.char_length(kept) < F.char_length(text)
+    cut = materialize(drop_shared_lines(docs).select(
+        *[F.when(copy, text).otherwise(kept).alias(c) if c == "text" else F.col("document")[c].alias(c) for c in docs.columns],
+        F.when(copy, F.array_except(hashes(text), hashes(kept))).alias("shared_lines")))
+    copies = cut.where("shared_lines is not null").withColumn("row_key", F.xxhash64("doc_id", "text"))
+    first = (copies.select("doc_id", "row_key", F.explode("shared_lines").alias("line"))
+             .groupBy("line").agg(F.min(F.struct("doc_id", "row_key")).alias("first"))
+             .groupBy(F.col("first.row_key").alias("row_key")).agg(F.collect_list("line").alias("own_lines")))
+    dropped = F.array_except("shared_lines", F.coalesce("own_lines", F.array().cast("array<bigint>")))
+    stay = F.filter(F.arrays_zip(lines(F.col("text")).alias("line"), hashes(F.col("text")).alias("hash")),
+                    lambda line: ~F.array_contains("dropped_lines", line["hash"]))
+    reduced = (copies.join(first, "row_key", "left").withColumn("dropped_lines", dropped)
+               .withColumn("text", F.array_join(stay["line"], "\n")))
+    cleaned = cut.where("shared_lines is null").select(docs.columns).union(reduced.select(docs.columns))
+    return cleaned.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

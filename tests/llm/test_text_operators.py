@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from corpus_pipeline import remove_shared_lines
 from wattweather.llm import substring_dedup
 from wattweather.llm.bpe import decode_ids, default_vocabulary, encode_texts
 from wattweather.llm.fingerprints import fingerprint_documents, likeness
@@ -66,6 +67,19 @@ def test_shared_lines(docs, empty):
     assert drop_shared_lines(empty).count() == 0
 
 
+def test_shared_lines_of_short_documents_and_copies(spark):
+    # Invented: 12 long texts with a notice, 2 short ones that are mostly the notice, and 12 copies of one text.
+    notice, copied = "All rights reserved by nobody at all.", text_of(7, 20) + "\n" + text_of(8, 20)
+    texts = [text_of(i, 40) + "\n" + notice for i in range(12)] + ["First.\n" + notice, "Second.\n" + notice] + [copied] * 12
+    rows = [(i, text, len(text)) for i, text in enumerate(texts)]
+    found = remove_shared_lines(spark, spark.createDataFrame(rows, "doc_id long, text string, n_chars long"), "").collect()
+    text = {row.doc_id: row.text for row in found}
+    assert len(found) == len(rows) and all(row.n_chars == len(row.text) for row in found)
+    assert [text[i] for i in range(12)] == [text_of(i, 40) for i in range(12)]
+    assert text[12] == "First.\n" + notice and text[13] == "Second."
+    assert [text[i] for i in range(14, 26)] == [copied] + [""] * 11
+
+
 def test_quality_rules(spark, empty):
     good = "This is a line of running text that ends well.\n" * 1 + "Another line says something else entirely here."
     menu = "Home | News | Sport | Weather | About\n" * 1 + "Login | Help | Terms | Jobs | Press | Imprint | Map"
