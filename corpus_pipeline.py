@@ -1,6 +1,6 @@
 """The corpus pipeline: from raw documents to token ids.
 
-Texts in no known language go, lines that many documents share are removed, one
+Texts without a letter go, lines that many documents share are removed, one
 document of each group of near copies stays, the sources are mixed to their
 weights, and what is left is encoded.  Each stage takes ``(spark, docs,
 tables_dir)``; :func:`run` writes every stage's result as Parquet in the shared
@@ -28,9 +28,14 @@ from wattweather.session import fresh_dir, materialize
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without a letter; the others get the language found in their text."""
+    """Drop documents without a letter; the others get the likeliest of the languages in ``lang``.
+
+    If no document has a language, none can be learned and ``lang`` stays as it is.
+    """
     pieces = read_pieces(default_pieces())
     languages, probs = fit_languages(docs, pieces)
+    if not languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = identify_languages(docs, languages, probs, pieces, keep=docs.columns)
     return found.where(F.col("language") != UNDETERMINED).select(
         *[F.col("language").alias(c) if c == "lang" else F.col("document")[c].alias(c) for c in docs.columns])

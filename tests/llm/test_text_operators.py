@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from corpus_pipeline import remove_shared_lines
+import corpus_pipeline
 from wattweather.llm import substring_dedup
 from wattweather.llm.bpe import decode_ids, default_vocabulary, encode_texts
 from wattweather.llm.fingerprints import fingerprint_documents, likeness
@@ -72,7 +72,7 @@ def test_shared_lines_of_short_documents_and_copies(spark):
     notice, copied = "All rights reserved by nobody at all.", text_of(7, 20) + "\n" + text_of(8, 20)
     texts = [text_of(i, 40) + "\n" + notice for i in range(12)] + ["First.\n" + notice, "Second.\n" + notice] + [copied] * 12
     rows = [(i, text, len(text)) for i, text in enumerate(texts)]
-    found = remove_shared_lines(spark, spark.createDataFrame(rows, "doc_id long, text string, n_chars long"), "").collect()
+    found = corpus_pipeline.remove_shared_lines(spark, spark.createDataFrame(rows, "doc_id long, text string, n_chars long"), "").collect()
     text = {row.doc_id: row.text for row in found}
     assert len(found) == len(rows) and all(row.n_chars == len(row.text) for row in found)
     assert [text[i] for i in range(12)] == [text_of(i, 40) for i in range(12)]
@@ -191,6 +191,14 @@ def test_languages(spark, empty):
     assert identify_languages(empty, languages, probs, pieces).count() == 0
 
 
+def test_texts_stay_when_no_language_is_known(spark, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "default_pieces", lambda: "")
+    monkeypatch.setattr(corpus_pipeline, "read_pieces", lambda path: ["a", "b"])
+    rows = [(1, "Été", None), (2, "12 - 3", None), (3, None, None), (4, "a b", None)]
+    found = corpus_pipeline.keep_known_languages(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), "")
+    assert sorted((row.doc_id, row.text, row.lang) for row in found.collect()) == [(1, "Été", None), (4, "a b", None)]
+
+
 def test_classifier_learns_noise(spark, docs):
     rows = [(i, ("$$$ " if i % 2 else "") .join([text_of(i, 40)] * 2).replace(" ", " $$ " if i % 2 else " "), i % 2)
             for i in range(300)]
