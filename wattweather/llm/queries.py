@@ -13,6 +13,7 @@ from wattweather.llm.mixing import mix_sources, words_taken
 from wattweather.llm.near_dedup import near_duplicate_groups
 from wattweather.llm.quality_classifier import fit_quality, score_quality
 from wattweather.llm.quality_rules import apply_quality_rules
+from wattweather.llm.simhash import simhash_components
 from wattweather.llm.substring_dedup import drop_repeated_passages
 from wattweather.llm.text import sha256_hex
 from wattweather.llm.token_shards import write_token_shards
@@ -106,3 +107,9 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's words, those removed as repeats, and a digest of the words that stay."""
     return drop_repeated_passages(_documents(spark, tables_dir, "doc_id", "text")).select(
         F.col("id").alias("doc_id"), "n_words", "n_removed", sha256_hex(F.col("kept_text")).alias("kept_sha256"))
+
+
+def simhash_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's SimHash and the smallest document id linked to it by near fingerprints."""
+    return simhash_components(_documents(spark, tables_dir, "doc_id", "text")).select(
+        F.col("id").alias("doc_id"), F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
