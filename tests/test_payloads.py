@@ -68,3 +68,26 @@ def test_outcomes_classify_each_response_once(spark):
     got = {r.response_id: (r.has_body, r.valid_json, r.rows)
            for r in payloads.response_outcomes(df, "weather").collect()}
     assert got == {0: (True, True, 1), 1: (True, True, 0), 2: (True, False, 0), 3: (False, False, 0)}
+
+
+def test_only_standard_json_counts_and_odd_elements_spoil_no_others(spark):
+    element = '{"date":"2023-01-01T00:00:00","datatype":"TMAX","value":%s}'
+    good = '{"results":[' + element % "1" + "]}"
+    bodies = [good.replace('"', "'"), good + " and more", good + "," + good, good + good, '{"x":NaN,' + good[1:], "", "5",
+              '{"results":[7,null,"x",' + ",".join(element % v for v in ('"NaN"', '"Infinity"', '"12f"', '" -1.5e1 "')) + "]}",
+              " " + good + "\n"]
+    df = weather_frame(spark, bodies)
+    rows = payloads.weather_rows(df).orderBy("response_id", "pos").collect()
+    assert [(r.response_id, r.pos, r.value) for r in rows] == [(7, 3, None), (7, 4, None), (7, 5, None), (7, 6, -15.0), (8, 0, 1.0)]
+    outcomes = payloads.response_outcomes(df, "weather").orderBy("response_id").collect()
+    assert [r.valid_json for r in outcomes] == [False] * 6 + [True] * 3
+    assert [r.rows for r in outcomes] == [0] * 7 + [4, 1]
+
+
+def test_odd_grid_items_and_series_pairs(spark):
+    grid = '{"response":{"data":[3,{"period":"2024-01-01","type":"D","value":"7"}]}}'
+    rows = payloads.grid_rows(spark.createDataFrame([(1, 1, 10, "R", 1, 200, grid)], GRID_COLS)).collect()
+    assert [(r.seq, r.value) for r in rows] == [(4294967297, 7.0)]
+    series = '{"series":[{"units":"MW","data":[5,["2024010101",5],{"a":1},["2024010102","6"]]},8]}'
+    rows = payloads.series_rows(spark.createDataFrame([(1, 1, 10, "A", 200, series)], SERIES_COLS)).collect()
+    assert [(r.value, r.value_units) for r in rows] == [(5.0, "MW"), (6.0, "MW")]

@@ -28,8 +28,11 @@ def col(c: str | Column) -> Column:
 
 
 def as_number(text: str | Column) -> Column:
-    """A JSON scalar read as text, as a double; null when not numeric."""
-    return col(text).try_cast("double")
+    """A JSON scalar read as text, as a double; null when not numeric.
+
+    A cast alone would also take texts such as ``NaN``, ``Infinity`` and ``12f``.
+    """
+    return F.when(col(text).rlike(r"^[-+.0-9eE\s]+$"), col(text).try_cast("double"))
 
 
 def tenths_c_to_f(tenths: str | Column) -> Column:

@@ -35,8 +35,8 @@ from wattweather.plans import checks
 from wattweather.plans.build import ENERGY_COLUMNS, build_energy, build_weather
 from wattweather.plans.dashboard import geo_overview as map_table
 from wattweather.plans.dashboard import joined, time_series_all, time_series_city, trendline
-from wattweather.plans.history import (energy_history, rebuild_weather_window as rebuild,
-                                       weather_changes, weather_history)
+from wattweather.plans.history import (energy_days, energy_history, rebuild_weather_window as rebuild,
+                                       weather_changes, weather_days, weather_history)
 from wattweather.plans.runs import one_run_window, resolve_run
 from wattweather.session import fresh_dir, materialize
 from wattweather.sources import payloads
@@ -331,21 +331,21 @@ def quality_report(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS
 
 def coverage_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """City-days with weather but no energy, or energy but no weather."""
-    _, w, e = _history(spark, tables_dir)
-    return key_sides(w, e, ["city_id", "date"], "weather_only", "energy_only")
+    a = load_archive(spark, tables_dir)
+    return key_sides(weather_days(a), energy_days(a), ["city_id", "date"], "weather_only", "energy_only")
 
 
 def dashboard_freshness(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Latest weather and energy dates before any filter, and whether each is over two days old."""
-    _, w, e = _history(spark, tables_dir)
-    return (q.table_staleness(w, "weather", as_of, 2)
-            .unionByName(q.table_staleness(e, "energy", as_of, 2)))
+    a = load_archive(spark, tables_dir)
+    return (q.table_staleness(weather_days(a), "weather", as_of, 2)
+            .unionByName(q.table_staleness(energy_days(a), "energy", as_of, 2)))
 
 
 def date_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Earliest and latest date of each daily table."""
-    _, w, e = _history(spark, tables_dir)
-    return bounds_of(w, "weather").unionByName(bounds_of(e, "energy"))
+    a = load_archive(spark, tables_dir)
+    return bounds_of(weather_days(a), "weather").unionByName(bounds_of(energy_days(a), "energy"))
 
 
 def city_list(spark: SparkSession, tables_dir: str) -> DataFrame:

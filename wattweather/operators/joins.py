@@ -40,9 +40,9 @@ def outer_merge(weather: DataFrame, energy: DataFrame) -> DataFrame:
 
 def key_sides(left: DataFrame, right: DataFrame, keys: list[str],
               left_name: str, right_name: str) -> DataFrame:
-    """Keys found on exactly one side, labelled with that side's name."""
-    lk = left.select(*keys).distinct().withColumn("_l", F.lit(True))
-    rk = right.select(*keys).distinct().withColumn("_r", F.lit(True))
+    """Keys found on exactly one of two sides of distinct keys, labelled with that side's name."""
+    lk = left.select(*keys).withColumn("_l", F.lit(True))
+    rk = right.select(*keys).withColumn("_r", F.lit(True))
     both = lk.join(rk, keys, "full")
     return (both.where(F.col("_l").isNull() | F.col("_r").isNull())
             .select(*keys, F.when(F.col("_r").isNull(), left_name).otherwise(right_name).alias("side")))

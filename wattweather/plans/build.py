@@ -15,11 +15,14 @@ value, value_units, source, seq``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattweather.functions.columns import tenths_c_to_f
 from wattweather.operators.resample import fill_day_gaps
+from wattweather.session import small_side
 from wattweather.sources.payloads import grid_rows, series_rows, weather_rows
 
 TEMPERATURE_TYPES = ("TMAX", "TMIN")
@@ -63,12 +66,12 @@ def build_weather_from_rows(rows: DataFrame, runs: DataFrame) -> DataFrame:
     return pivot_temperatures(readings, ["run_id", "started_at", "city_id", "date"])
 
 
-def primary_energy(items: DataFrame, runs: DataFrame) -> DataFrame:
+def primary_energy(items: DataFrame, runs: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Primary grid items (parsed rows) of each run inside its window, repeats kept."""
     items = _with_runs(items, runs).where(_in_window("date"))
     return items.select("run_id", "started_at", "city_id", "date",
                         F.col("respondent").alias("region"), "type", "timezone", "value",
-                        "value_units", F.lit("primary").alias("source"), "seq")
+                        "value_units", F.lit("primary").alias("source"), "seq", *carry)
 
 
 def fallback_candidates(hourly: DataFrame, runs: DataFrame) -> DataFrame:
@@ -101,18 +104,21 @@ def fallback_energy(hours: DataFrame, cities: DataFrame, covered: DataFrame) ->
 
 
 def build_energy(grid_responses: DataFrame, series_responses: DataFrame, cities: DataFrame,
-                 runs: DataFrame) -> DataFrame:
+                 runs: DataFrame, once: bool = True) -> DataFrame:
     """Daily energy rows per run: primary items, else the fallback series.
 
     A city-run uses the fallback only when it has no primary item at all in
-    the window, so a city never mixes sources within one run.
+    the window, so a city never mixes sources within one run.  Without ``once``
+    the items of repeated landings stay; the rows then carry their ``response_id``,
+    by which :func:`~wattweather.plans.history.latest_energy` drops them.
     """
     hours = fallback_candidates(series_rows(series_responses, once=True), runs)
-    # The check for primary items parses the periods a second time: joining the
-    # responses to the few city-runs in question could shuffle their bodies.
-    # Copies do not change which city-runs have items, so they stay.
-    checked = grid_rows(grid_responses)
-    return _energy(primary_energy(grid_rows(grid_responses, once=True), runs), hours, cities,
+    # Only the responses of the few city-runs with fallback hours are parsed again,
+    # to see whether they have items.  Copies do not change which have.
+    asked = small_side(hours.select("run_id", "city_id").distinct())
+    checked = grid_rows(grid_responses.join(asked, ["run_id", "city_id"], "left_semi"))
+    carry = () if once else ("response_id",)
+    return _energy(primary_energy(grid_rows(grid_responses, once=once), runs, carry), hours, cities,
                    _covered(primary_energy(checked, runs)))
 
 
@@ -122,7 +128,7 @@ def _covered(primary: DataFrame) -> DataFrame:
 
 def _energy(primary: DataFrame, hours: DataFrame, cities: DataFrame,
             covered: DataFrame) -> DataFrame:
-    return primary.unionByName(fallback_energy(hours, cities, covered))
+    return primary.unionByName(fallback_energy(hours, cities, covered), allowMissingColumns=True)
 
 
 def build_energy_from_rows(items: DataFrame, hourly: DataFrame, cities: DataFrame,

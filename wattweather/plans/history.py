@@ -40,11 +40,20 @@ def latest_weather(built: DataFrame) -> DataFrame:
 
 
 def latest_energy(built: DataFrame) -> DataFrame:
-    """Per ``(city_id, date)`` all rows of the latest-started run."""
+    """Per ``(city_id, date)`` all rows of the latest-started run.
+
+    If the rows carry their ``response_id``, copies from repeated landings are
+    dropped in the same sort.
+    """
     start = F.coalesce("started_at", F.lit(BEFORE_ALL_RUNS))
-    newest = F.max(start).over(Window.partitionBy("city_id", "date"))
-    return (built.withColumn("_newest", newest)
-            .where(start == F.col("_newest"))
+    key = Window.partitionBy("city_id", "date")
+    if "response_id" not in built.columns:
+        return (built.withColumn("_newest", F.max(start).over(key)).where(start == F.col("_newest"))
+                .select(*ENERGY_HISTORY_COLUMNS))
+    in_order = key.orderBy(start.desc(), "response_id", "seq")
+    item = F.struct("response_id", "seq")
+    return (built.withColumns({"_newest": F.first(start).over(in_order), "_before": F.lag(item).over(in_order)})
+            .where((start == F.col("_newest")) & ~item.eqNullSafe(F.col("_before")))
             .select(*ENERGY_HISTORY_COLUMNS))
 
 
@@ -57,10 +66,27 @@ def weather_history(archive: Archive) -> DataFrame:
 def energy_history(archive: Archive) -> DataFrame:
     """The merged daily energy table over every completed run."""
     built = build_energy(archive.grid_responses, archive.series_responses, archive.cities,
-                         run_windows(archive.ingest_runs))
+                         run_windows(archive.ingest_runs), once=False)
     return latest_energy(built)
 
 
+def weather_days(archive: Archive) -> DataFrame:
+    """The distinct ``(city_id, date)`` of the merged weather table, found without building it.
+
+    A day is there if some completed run read a temperature for it.
+    """
+    runs = F.broadcast(run_windows(archive.ingest_runs).select("run_id", "window_start", "window_end"))
+    rows = weather_rows(archive.weather_responses).where(F.col("datatype").isin("TMAX", "TMIN") & F.col("value").isNotNull())
+    return (rows.join(runs, "run_id").where(F.col("date").between(F.col("window_start"), F.col("window_end")))
+            .select("city_id", "date").distinct())
+
+
+def energy_days(archive: Archive) -> DataFrame:
+    """The distinct ``(city_id, date)`` of the merged energy table, found without picking newest runs."""
+    return build_energy(archive.grid_responses, archive.series_responses, archive.cities,
+                        run_windows(archive.ingest_runs), once=False).select("city_id", "date").distinct()
+
+
 def merge_weather_run(table: DataFrame, run_rows: DataFrame, runs: DataFrame) -> DataFrame:
     """Apply one run's weather rows to a merged table (rows carry ``run_id``).
 

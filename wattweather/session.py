@@ -13,6 +13,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql.functions import broadcast
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -37,6 +38,8 @@ def build_session(app_name: str = "wattweather", master: str | None = None,
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        # Spark deletes the files of a checkpoint once nothing refers to it any more.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
@@ -101,3 +104,13 @@ def materialize(df):
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def small_side(df, max_rows: int = 100_000):
+    """``df`` written once, with a broadcast hint if it has no more than ``max_rows`` rows.
+
+    For a side that is usually small but has no bound: beyond the given size the
+    planner joins it by a shuffle.
+    """
+    written = materialize(df)
+    return broadcast(written) if written.limit(max_rows + 1).count() <= max_rows else written
