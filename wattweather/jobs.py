@@ -35,8 +35,10 @@ from wattweather.plans import checks
 from wattweather.plans.build import ENERGY_COLUMNS, build_energy, build_weather
 from wattweather.plans.dashboard import geo_overview as map_table
 from wattweather.plans.dashboard import joined, time_series_all, time_series_city, trendline
+from wattweather.plans import demand, feeds
 from wattweather.plans.history import (energy_days, energy_history, rebuild_weather_window as rebuild,
                                        weather_changes, weather_days, weather_history)
+from wattweather.plans.refetch import refetch_plan as requests_to_repeat
 from wattweather.plans.runs import one_run_window, resolve_run
 from wattweather.session import fresh_dir, materialize
 from wattweather.sources import payloads
@@ -356,6 +358,40 @@ def city_list(spark: SparkSession, tables_dir: str) -> DataFrame:
             .join(a.cities.select("city_id", "name"), "city_id", "left"))
 
 
+def refetch_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Date ranges that a city's feeds were asked for and never delivered."""
+    return requests_to_repeat(load_archive(spark, tables_dir))
+
+
+def feed_history(spark: SparkSession, tables_dir: str, stations: Sequence[str] | None = None,
+                 respondents: Sequence[str] | None = None, start: str | date | None = None,
+                 end: str | date | None = None) -> DataFrame:
+    """Daily readings of chosen stations and grid respondents, each with its newest value."""
+    return feeds.feed_history(feeds.reported_values(load_archive(spark, tables_dir), stations, respondents, start, end))
+
+
+def reading_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every value that the feeds ever reported for a reading, with the time it held."""
+    return feeds.reading_versions(feeds.reported_values(load_archive(spark, tables_dir)))
+
+
+# ---- Demand and temperature ---------------------------------------------------
+
+def _usable_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    a, w, e = _history(spark, tables_dir)
+    return demand.usable_days(w, e, a.grid_regions)
+
+
+def demand_forecast_backtest(spark: SparkSession, tables_dir: str, cut: str | date = "2024-10-01") -> DataFrame:
+    """Each city's demand forecast from temperature for the days from ``cut`` on, beside the grid's own forecast."""
+    return demand.forecast_demand(materialize(_usable_days(spark, tables_dir)), cut)
+
+
+def demand_response_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per city, the temperature where demand turns and what a degree of cold or heat adds."""
+    return demand.response_curves(_usable_days(spark, tables_dir))
+
+
 # ---- Analysis ---------------------------------------------------------------
 
 def weather_energy_join(spark: SparkSession, tables_dir: str,

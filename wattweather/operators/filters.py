@@ -19,11 +19,9 @@ def lookback_window(df: DataFrame, as_of: str | date, days: int, col: str = "dat
     return df.where(F.col(col).between(F.date_sub(end, days), end))
 
 
-def filter_cities(df: DataFrame, city_ids: Sequence[int] | None, col: str = "city_id") -> DataFrame:
-    """Membership filter; ``None`` keeps every city, an empty list none."""
-    if city_ids is None:
-        return df
-    return df.where(F.col(col).isin(list(city_ids))) if city_ids else df.limit(0)
+def filter_cities(df: DataFrame, city_ids: Sequence[int] | DataFrame | None, col: str = "city_id") -> DataFrame:
+    """Membership filter on a list or a table of ids; ``None`` keeps every city, an empty list none."""
+    return select_feed(df, col, city_ids)
 
 
 def filter_date_range(df: DataFrame, start: str | date | None, end: str | date | None,
@@ -41,8 +39,13 @@ def drop_incomplete(df: DataFrame, subset: Sequence[str]) -> DataFrame:
     return df.dropna(subset=list(subset))
 
 
-def select_feed(df: DataFrame, key: str, keys: Sequence[str] | DataFrame) -> DataFrame:
-    """Keep the wanted stations or respondents (a list, or a table of keys)."""
+def select_feed(df: DataFrame, key: str, keys: Sequence | DataFrame | None) -> DataFrame:
+    """Keep the wanted stations, respondents or cities, given as a list or as a table's first column.
+
+    ``None`` keeps all rows, an empty list none.  Repeated and unknown keys change nothing.
+    """
+    if keys is None:
+        return df
     if isinstance(keys, DataFrame):
         return df.join(keys.select(F.col(keys.columns[0]).alias(key)).distinct(), key, "left_semi")
-    return df.where(F.col(key).isin(list(keys)))
+    return df.where(F.col(key).isin(list(keys)) if len(keys) else F.lit(False))
