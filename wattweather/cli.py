@@ -8,9 +8,8 @@
 ``<out>/weather`` and ``<out>/energy`` as headed CSV folders (the default
 run is the latest completed one; a stopped run writes nothing).  ``run``
 writes the named job of ``wattweather.jobs`` as Parquet to ``<out>``.
-``history`` applies every completed run, oldest first, to the stored merged
-tables; running it again, or after a stopped run's restart, leaves them
-correct because applying a run is idempotent.
+``history`` applies the completed runs that the stored merged tables lack;
+running it again, or after a stopped run's restart, is safe.
 """
 
 from __future__ import annotations
@@ -19,10 +18,8 @@ import argparse
 import sys
 
 from wattweather import jobs
-from wattweather.plans.runs import run_windows
 from wattweather.session import build_session
-from wattweather.sources.stored_history import apply_energy_run, apply_weather_run
-from wattweather.sources.tables import load_archive
+from wattweather.sources.stored_history import apply_energy_runs, apply_weather_runs
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -50,12 +47,8 @@ def main(argv: list[str] | None = None) -> int:
         for row in report.collect():
             print(f"{row['table']}: {row['rows']} rows")
     elif args.command == "history":
-        runs = run_windows(load_archive(spark, args.tables).ingest_runs).orderBy("started_at")
-        # The run log is small (one row per run), so its ids are read on the driver.
-        for row in runs.select("run_id").collect():
-            apply_weather_run(spark, args.tables, args.weather, row["run_id"])
-            apply_energy_run(spark, args.tables, args.energy, row["run_id"])
-            print(f"applied run {row['run_id']}")
+        apply_weather_runs(spark, args.tables, args.weather)
+        apply_energy_runs(spark, args.tables, args.energy)
     else:
         job = getattr(jobs, args.job, None)
         if job is None or args.job.startswith("_"):

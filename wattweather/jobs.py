@@ -8,7 +8,8 @@ keyword arguments are the job's parameters.  Jobs that write files
 
 The daily tables most jobs start from are the merged histories:
 ``W`` = ``weather_history_upsert`` and ``E`` = ``energy_history_upsert``,
-and ``J`` = ``weather_energy_join`` of the two.
+and ``J`` = ``weather_energy_join`` of the two.  The analyses take a ``Selection`` of
+cities and dates, to which both tables are cut after they are built.
 """
 
 from __future__ import annotations
@@ -24,7 +25,8 @@ from wattweather.operators import quality as q
 from wattweather.operators.aggregates import date_bounds as bounds_of
 from wattweather.operators.aggregates import latest_non_null, per_region_type_once
 from wattweather.operators.heatmap import heatmap_long, heatmap_pivot
-from wattweather.operators.joins import key_sides, outer_merge
+from wattweather.operators.filters import EVERYTHING, Selection
+from wattweather.operators.joins import join_weather_energy, key_sides, outer_merge
 from wattweather.operators.joins import lookup_series_id as series_lookup
 from wattweather.operators.joins import unknown_region_cities as unknown_regions
 from wattweather.operators.ranking import first_n_per_key as first_n
@@ -34,16 +36,18 @@ from wattweather.operators.stats import fit_stats
 from wattweather.plans import checks
 from wattweather.plans.build import ENERGY_COLUMNS, build_energy, build_weather
 from wattweather.plans.dashboard import geo_overview as map_table
-from wattweather.plans.dashboard import joined, time_series_all, time_series_city, trendline
+from wattweather.plans.dashboard import all_views, time_series_all, time_series_city, trendline
 from wattweather.plans import demand, feeds
-from wattweather.plans.history import (energy_days, energy_history, rebuild_weather_window as rebuild,
-                                       weather_changes, weather_days, weather_history)
+from wattweather.plans.history import (energy_days, energy_history, weather_changes, weather_days, weather_history)
+from wattweather.plans.history import rebuild_energy_window as rebuild_energy
+from wattweather.plans.history import rebuild_weather_window as rebuild_weather
 from wattweather.plans.refetch import refetch_plan as requests_to_repeat
 from wattweather.plans.runs import one_run_window, resolve_run
 from wattweather.session import fresh_dir, materialize
 from wattweather.sources import payloads
 from wattweather.sources.csv_files import (ENERGY_SCHEMA, WEATHER_SCHEMA, read_csv_table,
                                            write_csv_table)
+from wattweather.sources.stored_history import overwrite_window
 from wattweather.sources.tables import Archive, load_archive
 
 DEFAULT_AS_OF = "2024-12-31"
@@ -57,9 +61,9 @@ def _history(spark: SparkSession, tables_dir: str) -> tuple[Archive, DataFrame,
     return a, weather_history(a), energy_history(a)
 
 
-def _joined(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _joined(spark: SparkSession, tables_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     _, w, e = _history(spark, tables_dir)
-    return joined(w, e)
+    return join_weather_energy(selection.of(w), selection.of(e))
 
 
 # ---- Flattening the archive -------------------------------------------------
@@ -202,10 +206,28 @@ def weather_late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return weather_changes(load_archive(spark, tables_dir))
 
 
-def rebuild_weather_window(spark: SparkSession, tables_dir: str, as_of: str = "2024-12-29",
-                           days: int = 90) -> DataFrame:
-    """Daily weather of a window rebuilt from the archive, newest fetch winning."""
-    return rebuild(load_archive(spark, tables_dir), as_of, days).select(*WEATHER_TABLE_COLUMNS)
+def rebuild_weather_window(spark: SparkSession, tables_dir: str, as_of: str | date = "2024-12-29",
+                           days: int = 90, table_path: str | None = None) -> DataFrame:
+    """Daily weather of a window rebuilt from the archive, newest fetch winning.
+
+    The rows replace the window in the stored weather table at ``table_path``, by
+    default a new table under the shared checkpoint folder.
+    """
+    rows = materialize(rebuild_weather(load_archive(spark, tables_dir), as_of, days))
+    overwrite_window(rows, table_path or fresh_dir(spark, "weather_history"), as_of, days)
+    return rows.select(*WEATHER_TABLE_COLUMNS)
+
+
+def rebuild_energy_window(spark: SparkSession, tables_dir: str, as_of: str | date = "2024-12-29",
+                          days: int = 90, table_path: str | None = None) -> DataFrame:
+    """Daily energy of a window rebuilt from the archive, newest fetch winning.
+
+    The rows replace the window in the stored energy table at ``table_path``, by
+    default a new table under the shared checkpoint folder.
+    """
+    rows = materialize(rebuild_energy(load_archive(spark, tables_dir), as_of, days))
+    overwrite_window(rows, table_path or fresh_dir(spark, "energy_history"), as_of, days)
+    return rows
 
 
 def energy_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -394,44 +416,58 @@ def demand_response_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---- Analysis ---------------------------------------------------------------
 
-def weather_energy_join(spark: SparkSession, tables_dir: str,
-                        city_ids: Sequence[int] | None = None,
-                        start: str | date | None = None,
-                        end: str | date | None = None) -> DataFrame:
-    """Daily weather joined to daily energy rows with the dashboard's filters."""
+def weather_energy_join(spark: SparkSession, tables_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
+    """Daily weather joined to daily energy rows of the selected cities and dates."""
+    return _joined(spark, tables_dir, selection)
+
+
+def summer_in_the_east(spark: SparkSession, tables_dir: str) -> Selection:
+    """The cities whose grid region lies in the Eastern time zone, from June to August 2024."""
+    a = load_archive(spark, tables_dir)
+    regions = F.broadcast(a.grid_regions.where("home_timezone = 'Eastern'").select("region_code"))
+    return Selection(a.cities.join(regions, "region_code", "left_semi").select("city_id"), "2024-06-01", "2024-08-31")
+
+
+def weather_energy_join_filtered(spark: SparkSession, tables_dir: str, selection: Selection | None = None) -> DataFrame:
+    """The join for one selection, by default the eastern summer."""
+    return weather_energy_join(spark, tables_dir, selection or summer_in_the_east(spark, tables_dir))
+
+
+def dashboard_selection(spark: SparkSession, tables_dir: str, selection: Selection | None = None) -> DataFrame:
+    """Every view of the dashboard for one selection, by default the eastern summer, in long form."""
     _, w, e = _history(spark, tables_dir)
-    return joined(w, e, city_ids, start, end)
+    return all_views(w, e, selection or summer_in_the_east(spark, tables_dir))
 
 
-def correlation_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+def correlation_summary(spark: SparkSession, tables_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Pooled correlation and fit of energy value on daily maximum temperature."""
-    return fit_stats(_joined(spark, tables_dir))
+    return fit_stats(_joined(spark, tables_dir, selection))
 
 
-def correlation_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+def correlation_by_city(spark: SparkSession, tables_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Per city correlation and fit of energy value on daily maximum temperature."""
-    return fit_stats(_joined(spark, tables_dir), by=["city_id"])
+    return fit_stats(_joined(spark, tables_dir, selection), by=["city_id"])
 
 
-def correlation_by_city_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+def correlation_by_city_month(spark: SparkSession, tables_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Per city and calendar month correlation and fit."""
-    j = _joined(spark, tables_dir).withColumn("month", F.trunc("date", "month"))
+    j = _joined(spark, tables_dir, selection).withColumn("month", F.trunc("date", "month"))
     return fit_stats(j, by=["city_id", "month"])
 
 
-def correlation_by_city_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+def correlation_by_city_type(spark: SparkSession, tables_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Per city, measure type and time zone correlation and fit (primary rows)."""
-    j = _joined(spark, tables_dir).where(F.col("type").isNotNull() & F.col("timezone").isNotNull())
+    j = _joined(spark, tables_dir, selection).where(F.col("type").isNotNull() & F.col("timezone").isNotNull())
     return fit_stats(j, by=["city_id", "type", "timezone"])
 
 
-def correlation_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+def correlation_by_region(spark: SparkSession, tables_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Per grid region correlation and fit, pooling the region's cities."""
-    j = _joined(spark, tables_dir).where(F.col("region").isNotNull())
+    j = _joined(spark, tables_dir, selection).where(F.col("region").isNotNull())
     return fit_stats(j, by=["region"])
 
 
-def demand_correlation_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+def demand_correlation_by_city(spark: SparkSession, tables_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Per city correlation and fit of demand in the region's home time zone.
 
     Primary rows count when their type is demand (``D``) and their time zone
@@ -440,55 +476,55 @@ def demand_correlation_by_city(spark: SparkSession, tables_dir: str) -> DataFram
     a, w, e = _history(spark, tables_dir)
     homes = F.broadcast(a.grid_regions.select(F.col("region_code").alias("region"),
                                               "home_timezone"))
-    j = joined(w, e).join(homes, "region", "left")
+    j = join_weather_energy(selection.of(w), selection.of(e)).join(homes, "region", "left")
     keep = ((F.col("type") == "D") & (F.col("timezone") == F.col("home_timezone"))) | \
         (F.col("source") == "fallback")
     return fit_stats(j.where(keep), by=["city_id"])
 
 
-def trendline_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+def trendline_by_city(spark: SparkSession, tables_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Energy against maximum temperature with each city's fitted line value.
 
     The joined table is read twice (for the fits and for the points), so it
     is written once to the shared checkpoint folder.
     """
-    return trendline(materialize(_joined(spark, tables_dir)))
+    return trendline(materialize(_joined(spark, tables_dir, selection)))
 
 
-def heatmap_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+def heatmap_by_city(spark: SparkSession, tables_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Mean energy by city, temperature band and weekday, empty cells included."""
-    return heatmap_long(_joined(spark, tables_dir))
+    return heatmap_long(_joined(spark, tables_dir, selection))
 
 
-def usage_heatmap_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
+def usage_heatmap_pivot(spark: SparkSession, tables_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Mean energy by temperature band (rows) and day of week (columns)."""
-    return heatmap_pivot(_joined(spark, tables_dir))
+    return heatmap_pivot(_joined(spark, tables_dir, selection))
 
 
-def latest_per_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+def latest_per_city(spark: SparkSession, tables_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Per city the last non-null temperature, energy value and source, each on its own."""
-    j = _joined(spark, tables_dir)
+    j = _joined(spark, tables_dir, selection)
     return latest_non_null(j, "city_id", ["tmax", "tmin", "value", "source"]).select(
         "city_id", "last_date", "tmax", "tmin", "value", "source")
 
 
-def approx_median_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+def approx_median_split(spark: SparkSession, tables_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Every joined energy row labelled Low or High against an approximate median."""
-    j = materialize(_joined(spark, tables_dir).select("city_id", "date", "seq", "value"))
+    j = materialize(_joined(spark, tables_dir, selection).select("city_id", "date", "seq", "value"))
     return approx_split(j, "value")
 
 
-def geo_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
+def geo_overview(spark: SparkSession, tables_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """The map table: latest readings per city with coordinates, colour and size."""
     a, w, e = _history(spark, tables_dir)
-    return map_table(joined(w, e), a.cities, materialize).select(
+    return map_table(join_weather_energy(selection.of(w), selection.of(e)), a.cities, materialize).select(
         "city_id", "last_date", "tmax", "tmin", "value", "lat", "lon", "color", "size")
 
 
-def time_series_all_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
+def time_series_all_cities(spark: SparkSession, tables_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Daily mean temperature and energy across all cities, in long form."""
     _, w, e = _history(spark, tables_dir)
-    return time_series_all(w, e)
+    return time_series_all(selection.of(w), selection.of(e))
 
 
 def time_series_one_city(spark: SparkSession, tables_dir: str, city_id: int | None = None) -> DataFrame:
@@ -502,7 +538,7 @@ def time_series_one_city(spark: SparkSession, tables_dir: str, city_id: int | No
     return time_series_city(w, e, F.lit(city_id))
 
 
-def energy_daily_by_region_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+def energy_daily_by_region_type(spark: SparkSession, tables_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Daily energy per region, type and time zone, counted once per region."""
     _, _, e = _history(spark, tables_dir)
-    return per_region_type_once(e)
+    return per_region_type_once(selection.of(e))

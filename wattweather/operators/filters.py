@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -49,3 +50,23 @@ def select_feed(df: DataFrame, key: str, keys: Sequence | DataFrame | None) -> D
     if isinstance(keys, DataFrame):
         return df.join(keys.select(F.col(keys.columns[0]).alias(key)).distinct(), key, "left_semi")
     return df.where(F.col(key).isin(list(keys)) if len(keys) else F.lit(False))
+
+
+@dataclass(frozen=True)
+class Selection:
+    """The cities and dates that an analysis looks at; ``None`` leaves a side open.
+
+    Cities are a list of ids or a table whose first column holds them.  An empty
+    list or a start after the end selects nothing.
+    """
+
+    city_ids: Sequence[int] | DataFrame | None = None
+    start: str | date | None = None
+    end: str | date | None = None
+
+    def of(self, df: DataFrame) -> DataFrame:
+        """The selected rows of a daily table."""
+        return filter_date_range(filter_cities(df, self.city_ids), self.start, self.end)
+
+
+EVERYTHING = Selection()

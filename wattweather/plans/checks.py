@@ -46,15 +46,19 @@ def fetch_summary(archive: Archive) -> DataFrame:
                       ("attempts", "failed", "invalid", "empty", "cities", "cities_without_rows")]))
 
 
-def quarantine(archive: Archive) -> DataFrame:
-    """Responses that give no readings, with the first reason that applies."""
-    o = all_outcomes(archive).where(F.col("rows") == 0)
+def unusable(outcomes: DataFrame) -> DataFrame:
+    """The responses that gave no readings, with the first reason that applies."""
     reason = (F.when(F.col("http_status") != 200, "http_error")
               .when(~F.col("has_body"), "no_body")
               .when(~F.col("valid_json"), "invalid_json")
               .otherwise("no_data"))
-    return o.select("feed", "response_id", "run_id", "city_id", "http_status",
-                    reason.alias("reason"))
+    return outcomes.where(F.col("rows") == 0).select(
+        "feed", "response_id", "run_id", "city_id", "http_status", reason.alias("reason"))
+
+
+def quarantine(archive: Archive) -> DataFrame:
+    """Responses that give no readings, each once."""
+    return unusable(all_outcomes(archive))
 
 
 def _copies(responses: DataFrame, feed: str) -> DataFrame:

@@ -41,7 +41,8 @@ def usable_days(weather: DataFrame, energy: DataFrame, grid_regions: DataFrame)
 def _features() -> dict[str, F.Column]:
     """What a day's demand is explained by: cold, heat, the day before's heat and cold, and the weekend."""
     tmax = F.col("tmax")
-    before = F.coalesce(F.when(F.datediff("date", F.lag("date").over(_BY_DAY)) == 1, F.lag("tmax").over(_BY_DAY)), tmax)
+    by_day = Window.partitionBy("city_id").orderBy("date")
+    before = F.coalesce(F.when(F.datediff("date", F.lag("date").over(by_day)) == 1, F.lag("tmax").over(by_day)), tmax)
 
     def above(value: F.Column) -> F.Column:
         return F.greatest(value - HOT_ABOVE, F.lit(0.0))
@@ -53,9 +54,6 @@ def _features() -> dict[str, F.Column]:
             "saturday": (F.dayofweek("date") == 7).cast("double"), "sunday": (F.dayofweek("date") == 1).cast("double")}
 
 
-_BY_DAY = Window.partitionBy("city_id").orderBy("date")
-
-
 def forecast_demand(days: DataFrame, cut: str | date, min_days: int = MIN_DAYS) -> DataFrame:
     """Forecast the usable days from ``cut`` on by least squares over each city's days before it.
 

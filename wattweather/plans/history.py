@@ -6,21 +6,22 @@ all rows of that run for the key.  Both are computed for all runs in one
 plan (a partitioned aggregate or window over ``(city_id, date)``, a key
 whose size is bounded by the few runs whose windows cover one day).
 
-``merge_weather_run`` and ``merge_energy_run`` apply one run to an existing
-table; they give the same result whatever the order in which runs are
-applied, and applying a run twice changes nothing.
+``rebuild_weather_window`` and ``rebuild_energy_window`` instead take each reading
+of a window from its newest fetch, whatever windows the runs had.
 """
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattweather.plans.build import ENERGY_COLUMNS, build_energy, build_weather, pivot_temperatures
+from wattweather.operators.resample import fill_day_gaps
 from wattweather.plans.runs import run_windows
-from wattweather.sources.payloads import weather_rows
+from wattweather.session import small_side
+from wattweather.sources.payloads import grid_rows, series_rows, weather_rows
 from wattweather.sources.tables import Archive
 
 # Stored rows whose run is not in the run log are kept until a run replaces them.
@@ -87,33 +88,6 @@ def energy_days(archive: Archive) -> DataFrame:
                         run_windows(archive.ingest_runs), once=False).select("city_id", "date").distinct()
 
 
-def merge_weather_run(table: DataFrame, run_rows: DataFrame, runs: DataFrame) -> DataFrame:
-    """Apply one run's weather rows to a merged table (rows carry ``run_id``).
-
-    Each key keeps the row of the later-started run, so the merge is
-    idempotent and order-independent.  ``runs`` supplies ``started_at``.
-    """
-    starts = F.broadcast(runs.select("run_id", "started_at"))
-    both = (table.select(*WEATHER_HISTORY_COLUMNS)
-            .unionByName(run_rows.select(*WEATHER_HISTORY_COLUMNS))
-            .join(starts, "run_id", "left"))
-    return latest_weather(both).select(*WEATHER_HISTORY_COLUMNS)
-
-
-def merge_energy_run(table: DataFrame, run_rows: DataFrame, runs: DataFrame) -> DataFrame:
-    """Apply one run's energy rows, replacing every row of the keys it built.
-
-    Rows of one run for one key are taken together; a repeated application
-    of the same run adds no copies.
-    """
-    starts = F.broadcast(runs.select("run_id", "started_at"))
-    old = table.select(*ENERGY_HISTORY_COLUMNS)
-    new = run_rows.select(*ENERGY_HISTORY_COLUMNS)
-    already = new.select("run_id").distinct()
-    both = (old.join(already, "run_id", "left_anti").unionByName(new)).join(starts, "run_id", "left")
-    return latest_energy(both)
-
-
 def weather_changes(archive: Archive) -> DataFrame:
     """Per completed run, how many of its city-days were new, changed or unchanged.
 
@@ -138,24 +112,74 @@ def weather_changes(archive: Archive) -> DataFrame:
                                 for c in ("new_rows", "changed_rows", "unchanged_rows")]))
 
 
-def rebuild_weather_window(archive: Archive, as_of: str, days: int) -> DataFrame:
+def _ok_responses(responses: DataFrame, archive: Archive) -> DataFrame:
+    ok = F.broadcast(run_windows(archive.ingest_runs).select("run_id"))
+    return responses.join(ok, "run_id", "left_semi")
+
+
+def _window(as_of: str | date, days: int) -> tuple[F.Column, F.Column]:
+    end = F.to_date(F.lit(str(as_of)))
+    return F.date_sub(end, days), end
+
+
+FETCH = ("fetched_at", "response_id")
+
+
+def rebuild_weather_window(archive: Archive, as_of: str | date, days: int) -> DataFrame:
     """Daily weather for ``as_of - days .. as_of`` straight from the archive.
 
     Per ``(city_id, date, datatype)`` only the readings of the newest fetch
     (latest ``fetched_at``, then larger ``response_id``) count.  The window
     picking the newest fetch is partitioned by ``(city_id, date)`` so that
-    the aggregate after it reuses the same partitioning.
+    the aggregates after it reuse the same partitioning.  ``run_id`` is that of the
+    newest fetch of both.
     """
-    end = F.to_date(F.lit(as_of))
-    start = F.date_sub(end, days)
-    ok = F.broadcast(run_windows(archive.ingest_runs).select("run_id"))
-    responses = archive.weather_responses.join(ok, "run_id", "left_semi")
-    rows = (weather_rows(responses, carry=["fetched_at"], once=True)
-            .where(F.col("datatype").isin("TMAX", "TMIN") & F.col("date").between(start, end)))
-    fetch = F.struct("fetched_at", "response_id")
+    rows = (weather_rows(_ok_responses(archive.weather_responses, archive), carry=["fetched_at"], once=True)
+            .where(F.col("datatype").isin("TMAX", "TMIN") & F.col("date").between(*_window(as_of, days))))
+    fetch = F.struct(*FETCH)
     by_day = Window.partitionBy("city_id", "date")
     newest_max = F.max(F.when(F.col("datatype") == "TMAX", fetch)).over(by_day)
     newest_min = F.max(F.when(F.col("datatype") == "TMIN", fetch)).over(by_day)
     newest = F.when(F.col("datatype") == "TMAX", newest_max).otherwise(newest_min)
-    kept = rows.withColumn("_newest", newest).where(fetch == F.col("_newest"))
-    return pivot_temperatures(kept, ["city_id", "date"])
+    kept = (rows.withColumn("_newest", newest).where(fetch == F.col("_newest"))
+            .withColumn("run_id", F.max_by("run_id", fetch).over(by_day)))
+    return pivot_temperatures(kept, ["city_id", "date", "run_id"]).select(*WEATHER_HISTORY_COLUMNS)
+
+
+def rebuild_energy_window(archive: Archive, as_of: str | date, days: int) -> DataFrame:
+    """Daily energy for ``as_of - days .. as_of`` straight from the archive.
+
+    Per city, date, respondent, type and time zone only the items of the newest
+    fetch count, also when they are null.  A city without any item in the window
+    uses the hourly series: per day the newest fetch that has it, with the units
+    and run of the newest of these for all of the city's rows.
+    """
+    window = _window(as_of, days)
+    fetch = F.struct(*FETCH)
+    items = (grid_rows(_ok_responses(archive.grid_responses, archive), carry=["fetched_at"], once=True)
+             .where(F.col("date").between(*window)))
+    reading = Window.partitionBy("city_id", "date", "respondent", "type", "timezone")
+    primary = (items.withColumn("_newest", F.max(fetch).over(reading)).where(fetch == F.col("_newest"))
+               .select("city_id", "date", F.col("respondent").alias("region"), "type", "timezone", "value", "value_units",
+                       F.lit("primary").alias("source"), "seq", "run_id"))
+    hours = (series_rows(_ok_responses(archive.series_responses, archive), carry=["fetched_at"], once=True)
+             .withColumn("date", F.to_date("ts")).where(F.col("date").between(*window)))
+    # Only the cities with fallback hours are looked up among the items.
+    asked = small_side(hours.select("city_id").distinct())
+    covered = (grid_rows(_ok_responses(archive.grid_responses, archive).join(asked, "city_id", "left_semi"))
+               .where(F.col("date").between(*window)).select("city_id").distinct())
+    day = Window.partitionBy("city_id", "date")
+    kept = (hours.join(covered, "city_id", "left_anti")
+            .withColumn("_newest", F.max(fetch).over(day)).where(fetch == F.col("_newest")))
+    daily = kept.groupBy("city_id", "date").agg(
+        F.avg("value").alias("value"), F.max(F.struct(*FETCH, "value_units", "run_id")).alias("_fetch"))
+    # A city has at most one row per day of the window here.
+    last = F.max("_fetch").over(Window.partitionBy("city_id"))
+    daily = daily.withColumn("_last", last).select("city_id", "date", "value", F.col("_last.value_units").alias("value_units"),
+                                                   F.col("_last.run_id").alias("run_id"))
+    days_filled = fill_day_gaps(daily, ["city_id", "value_units", "run_id"], "date", {"value": F.lit(None).cast("double")})
+    fallback = (days_filled.join(archive.cities.select("city_id", F.col("region_code").alias("region")), "city_id", "left")
+                .select("city_id", "date", "region", F.lit(None).cast("string").alias("type"),
+                        F.lit(None).cast("string").alias("timezone"), "value", "value_units",
+                        F.lit("fallback").alias("source"), F.lit(0).cast("long").alias("seq"), "run_id"))
+    return primary.unionByName(fallback)

@@ -106,6 +106,16 @@ def materialize(df):
     return df.checkpoint(eager=True)
 
 
+def write_once(df, kind: str):
+    """Write ``df`` as a new Parquet table in the shared folder and read it from there.
+
+    Unlike a checkpoint, it is read with only the rows and columns that are asked for.
+    """
+    path = fresh_dir(df.sparkSession, kind)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def small_side(df, max_rows: int = 100_000):
     """``df`` written once, with a broadcast hint if it has no more than ``max_rows`` rows.
 

@@ -12,13 +12,15 @@ folder, which is read back when the streams are consumed.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattweather.plans.checks import attempt_counts
+from wattweather.plans.checks import attempt_counts, unusable
 from wattweather.session import fresh_dir, path_exists
 from wattweather.sources.payloads import grid_rows, landing_outcomes, weather_rows
+from wattweather.streaming.history import store_batches
 from wattweather.streaming.sources import response_stream
 
 FEED_TABLES = {"weather": "weather_responses", "grid": "grid_responses",
@@ -61,6 +63,25 @@ def stream_fetch_monitor(spark: SparkSession, tables_dir: str, state_dir: str |
         "run_id", "feed", *[F.col(c).cast("long").alias(c) for c in cols])
 
 
+def stream_quarantine(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
+                      files_per_batch: int | None = None) -> DataFrame:
+    """The responses of all feeds that give no readings, each judged once, as they land.
+
+    Every micro-batch appends the responses it sets aside to the stored table
+    ``<state_dir>/quarantine``.  The state that drops repeated landings holds only
+    the ids of responses set aside, not those of all responses.
+    """
+    state = state_dir or fresh_dir(spark, "stream_quarantine")
+    judged = reduce(DataFrame.unionByName, [unusable(landing_outcomes(
+        response_stream(spark, tables_dir, table, files_per_batch), feed)) for feed, table in FEED_TABLES.items()])
+    once = judged.dropDuplicates(["feed", "response_id"])
+    store = os.path.join(state, "quarantine")
+    store_batches(once, store, os.path.join(state, "checkpoint"), f"quarantine-{os.path.basename(state)}").awaitTermination()
+    if not path_exists(spark, store):
+        return spark.createDataFrame([], once.schema)
+    return spark.read.parquet(store).select(*once.columns)
+
+
 def stream_freshness(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
                      files_per_batch: int | None = None) -> DataFrame:
     """Latest reading date per weather station and per grid respondent, as they land."""
