@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from wattweather.llm import substring_dedup
-from wattweather.llm.bpe import decode_ids, default_vocabulary, encode_texts
+from wattweather.llm.bpe import decode_ids, default_vocabulary, encode_and_decode, encode_texts
 from wattweather.llm.fingerprints import fingerprint_documents, likeness
 from wattweather.llm.language_id import fit_languages, identify_languages
 from wattweather.llm.line_dedup import drop_shared_lines
@@ -75,8 +75,8 @@ def test_shared_lines_of_short_documents_and_copies(spark):
     found = corpus_pipeline.remove_shared_lines(spark, spark.createDataFrame(rows, "doc_id long, text string, n_chars long"), "").collect()
     text = {row.doc_id: row.text for row in found}
     assert len(found) == len(rows) and all(row.n_chars == len(row.text) for row in found)
-    assert [text[i] for i in range(12)] == [text_of(i, 40) for i in range(12)]
-    assert text[12] == "First.\n" + notice and text[13] == "Second."
+    assert [text[i] for i in range(12)] == [texts[0]] + [text_of(i, 40) for i in range(1, 12)]
+    assert text[12] == "First." and text[13] == "Second."
     assert [text[i] for i in range(14, 26)] == [copied] + [""] * 11
 
 
@@ -93,7 +93,8 @@ def test_quality_rules(spark, empty):
 
 def test_bpe_equals_the_tokenizer(docs, empty):
     tokenizer = Tokenizer.from_file(default_vocabulary())
-    rows = decode_ids(encode_texts(docs, default_vocabulary()), default_vocabulary()).collect()
+    rows = encode_and_decode(docs, default_vocabulary()).collect()
+    assert Counter(decode_ids(encode_texts(docs, default_vocabulary()), default_vocabulary()).collect()) == Counter(rows)
     want = Counter((i, np.array(tokenizer.encode(t or "", add_special_tokens=False).ids, "<u4").tobytes(), t or "")
                    for i, t in docs.select("doc_id", "text").collect())
     assert Counter((r.id, bytes(r.token_ids), r.text) for r in rows) == want
@@ -218,3 +219,17 @@ def test_token_shards_read_back(spark, docs, scratch_dir):
         read = np.fromfile(path, record_type(64))
         want = [row.ids_sha256 for row in rows if row.shard == shard]
         assert [hashlib.sha256(x["ids"].tobytes()).hexdigest() for x in read] == want
+
+
+def test_pipeline_runs_over_odd_documents(spark, tmp_path):
+    # Invented: nulls, copies, repeated rows and columns named like those used inside.
+    schema = "doc_id long, text string, lang string, source string, hashes string, kept_text string, row_key int"
+    texts = TEXTS + [text_of(50 + i, 80) + ".\nShared by all of them." for i in range(12)] + [BASE] * 11
+    rows = [(i, text, ["en", None][i % 2], ["s1", "s2", None][i % 3], "x", None, 1) for i, text in enumerate(texts)]
+    for name, found in (("odd", rows + [rows[4], rows[0]]), ("none", [])):
+        spark.createDataFrame(found, schema).write.parquet(str(tmp_path / name / "documents.parquet"))
+    result = corpus_pipeline.run(spark, str(tmp_path / "odd")).collect()
+    assert result and all(row.text.count("Shared by all of them.") <= 1 and len(row.token_ids) == 4 * row.n_tokens for row in result)
+    assert {row.doc_id for row in result if "Shared by all of them." in row.text} <= {13}
+    assert {row.doc_id for row in result if row.text == BASE} == {4}
+    assert corpus_pipeline.run(spark, str(tmp_path / "none")).count() == 0

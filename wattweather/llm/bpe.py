@@ -23,9 +23,11 @@ from tokenizers import Tokenizer
 
 from wattweather.llm.text import present
 
-# Distinct words that a worker remembers at most before it starts a new table.
-TABLE_WORDS = 1_000_000
-BATCH_ROWS = 2000
+# Distinct words, and bytes of them, that a worker remembers before it starts a new table.
+TABLE_WORDS, TABLE_BYTES = 150_000, 16_000_000
+# Words encoded and bytes of text held at a time.
+ENCODE_WORDS = 4000
+BATCH_BYTES = 4_000_000
 
 
 def default_vocabulary() -> str:
@@ -59,15 +61,17 @@ class WordTable:
     """Token ids of distinct words, as bytes, kept in the given dictionary."""
 
     def __init__(self, tokenizer: Tokenizer, ids: dict[str, bytes]):
-        self.tokenizer, self.ids = tokenizer, ids
+        self.tokenizer, self.ids, self.size = tokenizer, ids, sum(map(len, ids))
 
     def encode(self, words: list[str]) -> list[bytes]:
         """The ids of each string as little-endian unsigned 32-bit integers."""
-        if len(self.ids) > TABLE_WORDS:
+        if len(self.ids) > TABLE_WORDS or self.size > TABLE_BYTES:
             self.ids.clear()
+            self.size = 0
         new = [word for word in words if word not in self.ids]
-        for i in range(0, len(new), 50_000):
-            part = new[i:i + 50_000]
+        self.size += sum(map(len, new))
+        for i in range(0, len(new), ENCODE_WORDS):
+            part = new[i:i + ENCODE_WORDS]
             for word, found in zip(part, self.tokenizer.encode_batch(part, add_special_tokens=False)):
                 self.ids[word] = array("I", found.ids).tobytes()
         return [self.ids[word] for word in words]
@@ -112,6 +116,52 @@ def cut(data: pa.Buffer, ends: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(ends), [None, pa.py_buffer(offsets), data])
 
 
+def _slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
+    """The batch in runs of rows of about ``BATCH_BYTES``; a longer text comes alone."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False))
+    start = 0
+    while start < batch.num_rows:
+        done = ends[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(ends, done + BATCH_BYTES, side="right")))
+        yield batch.slice(start, stop - start)
+        start = stop
+
+
+def _encoded(batches: Iterator[pa.RecordBatch], table: WordTable) -> Iterator[pa.RecordBatch]:
+    """``id``, ``token_ids`` and ``n_tokens`` of batches of ``id`` and ``text``."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    for batch in batches:
+        for rows in _slices(batch, "text"):
+            ids = _encode_batch(rows.column("text"), table)
+            yield pa.RecordBatch.from_arrays(
+                [rows.column("id"), ids.cast(pa.binary()), pc.divide(pc.binary_length(ids), 4)],
+                names=["id", "token_ids", "n_tokens"])
+
+
+def _decoded(batches: Iterator[pa.RecordBatch], pieces: list[bytes]) -> Iterator[pa.RecordBatch]:
+    """The batches with the ``text`` that their ``token_ids`` stand for."""
+    table = pa.array(pieces, pa.large_binary())
+    for batch in batches:
+        for rows in _slices(batch, "token_ids"):
+            ids = rows.column("token_ids").fill_null(b"").cast(pa.large_binary())
+            bounds = np.frombuffer(ids.buffers()[1], np.int64)[ids.offset:ids.offset + len(ids) + 1]
+            data = ids.buffers()[2]
+            flat = np.frombuffer(data, np.uint32, count=bounds[-1] // 4) if bounds[-1] else np.array([], np.uint32)
+            joined = table.take(pa.array(flat[bounds[0] // 4:]))
+            starts = np.frombuffer(joined.buffers()[1], np.int64)
+            texts = cut(joined.buffers()[2], starts[(bounds[1:] - bounds[0]) // 4])
+            try:
+                texts = texts.cast(pa.large_string())
+            except pa.ArrowInvalid:
+                texts = pa.array([t.decode(errors="replace") for t in texts.to_pylist()], pa.large_string())
+            yield pa.RecordBatch.from_arrays([*rows.columns, texts.cast(pa.string())], names=[*rows.schema.names, "text"])
+
+
+def _texts(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, str]:
+    texts = docs.select(F.col(id_col).alias("id"), present(F.col(text_col)).alias("text"))
+    return texts, f"id {texts.schema['id'].dataType.simpleString()}, token_ids binary, n_tokens long"
+
+
 def encode_texts(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Encode every text, without adding special tokens.
 
@@ -122,20 +172,8 @@ def encode_texts(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_
     """
     # A broadcast value lives in its Python worker from task to task, and so does the word table.
     state = docs.sparkSession.sparkContext.broadcast((load_tokenizer(vocabulary), {}))
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        table = WordTable(*state.value)
-        for batch in batches:
-            for rows in (batch.slice(i, BATCH_ROWS) for i in range(0, batch.num_rows, BATCH_ROWS)):
-                ids = _encode_batch(rows.column("text"), table)
-                yield pa.RecordBatch.from_arrays(
-                    [rows.column("id"), ids.cast(pa.binary()), pc.divide(pc.binary_length(ids), 4)],
-                    names=["id", "token_ids", "n_tokens"])
-
-    texts = docs.select(F.col(id_col).alias("id"), present(F.col(text_col)).alias("text"))
-    id_type = texts.schema["id"].dataType.simpleString()
-    return texts.mapInArrow(encode, f"id {id_type}, token_ids binary, n_tokens long")
+    texts, schema = _texts(docs, id_col, text_col)
+    return texts.mapInArrow(lambda batches: _encoded(batches, WordTable(*state.value)), schema)
 
 
 def decode_ids(encoded: DataFrame, vocabulary: str) -> DataFrame:
@@ -145,23 +183,18 @@ def decode_ids(encoded: DataFrame, vocabulary: str) -> DataFrame:
     valid UTF-8 become the replacement character; null ids give an empty text.
     """
     pieces = encoded.sparkSession.sparkContext.broadcast(piece_table(load_tokenizer(vocabulary)))
+    schema = f"id {encoded.schema['id'].dataType.simpleString()}, token_ids binary, n_tokens long, text string"
+    return encoded.select("id", "token_ids", "n_tokens").mapInArrow(lambda batches: _decoded(batches, pieces.value), schema)
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.array(pieces.value, pa.large_binary())
-        for batch in batches:
-            ids = batch.column("token_ids").fill_null(b"").cast(pa.large_binary())
-            bounds = np.frombuffer(ids.buffers()[1], np.int64)[ids.offset:ids.offset + len(ids) + 1]
-            data = ids.buffers()[2]
-            flat = np.frombuffer(data, np.uint32, count=bounds[-1] // 4) if bounds[-1] else np.array([], np.uint32)
-            joined = table.take(pa.array(flat[bounds[0] // 4:]))
-            starts = np.frombuffer(joined.buffers()[1], np.int64)
-            texts = cut(joined.buffers()[2], starts[(bounds[1:] - bounds[0]) // 4])
-            try:
-                texts = texts.cast(pa.large_string())
-            except pa.ArrowInvalid:
-                texts = pa.array([t.decode(errors="replace") for t in texts.to_pylist()], pa.large_string())
-            yield pa.RecordBatch.from_arrays([*batch.columns, texts.cast(pa.string())], names=[*batch.schema.names, "text"])
 
-    id_type = encoded.schema["id"].dataType.simpleString()
-    return encoded.select("id", "token_ids", "n_tokens").mapInArrow(
-        decode, f"id {id_type}, token_ids binary, n_tokens long, text string")
+def encode_and_decode(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """:func:`encode_texts` and then :func:`decode_ids`, in one Python worker per task instead of two."""
+    tokenizer = load_tokenizer(vocabulary)
+    state = docs.sparkSession.sparkContext.broadcast((tokenizer, {}, piece_table(tokenizer)))
+    texts, schema = _texts(docs, id_col, text_col)
+
+    def both(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenizer, ids, pieces = state.value
+        return _decoded(_encoded(batches, WordTable(tokenizer, ids)), pieces)
+
+    return texts.mapInArrow(both, schema + ", text string")

@@ -16,9 +16,12 @@ from wattweather.llm.text import lines, lower_ascii, present, strip_spaces
 
 
 def drop_shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                      min_docs: int = 10, min_chars: int = 1) -> DataFrame:
+                      min_docs: int = 10, min_chars: int = 1, keep_first: bool = False) -> DataFrame:
     """Remove lines whose key stands in at least ``min_docs`` documents.
 
+    With ``keep_first`` they stay in the document with the smallest id that holds
+    them (ties by a hash of the text), so that a group of copies keeps one whole.
+
     Returns ``document`` (a struct of all input columns, unchanged, so no input
     name can clash), ``kept_text``, ``n_lines`` and ``n_dropped``, one row for
     each input row.  Keys shorter than ``min_chars`` code points never count.
@@ -31,14 +34,18 @@ def drop_shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     row_key = F.xxhash64(F.col(id_col), text)
     keys = F.transform(lines(lower_ascii(present(text))), strip_spaces)
     hashes = F.transform(keys, lambda key: F.when(F.char_length(key) >= min_chars, F.xxhash64(key)))
-    hashed = docs.select(row_key.alias("row_key"), hashes.alias("hashes"))
+    hashed = docs.select(F.col(id_col).alias("id"), row_key.alias("row_key"), hashes.alias("hashes"))
 
-    shared = (hashed.select(F.explode(F.array_distinct("hashes")).alias("line_hash"))
+    counts = [F.count("*").alias("count")]
+    if keep_first:
+        hashed = hashed.withColumn("holder", F.struct(F.col("id"), "row_key"))
+        counts.append(F.min("holder")["row_key"].alias("first_holder"))
+    shared = (hashed.select(F.explode(F.array_distinct("hashes")).alias("line_hash"), *["holder"][:keep_first])
               .where("line_hash is not null")
-              .groupBy("line_hash").count()
-              .where(F.col("count") >= min_docs).select("line_hash"))
+              .groupBy("line_hash").agg(*counts)
+              .where(F.col("count") >= min_docs).drop("count"))
     dropped = (hashed.select("row_key", F.posexplode("hashes").alias("position", "line_hash"))
-               .join(shared, "line_hash")
+               .join(shared, "line_hash").where("row_key != first_holder" if keep_first else F.lit(True))
                .groupBy("row_key")
                .agg(F.sort_array(F.collect_set("position")).alias("dropped")))
 

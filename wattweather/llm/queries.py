@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattweather.llm.bpe import decode_ids, default_vocabulary, encode_texts
+from wattweather.llm.bpe import default_vocabulary, encode_and_decode
 from wattweather.llm.fingerprints import fingerprint_documents, fingerprint_text, likeness
 from wattweather.llm.language_id import default_pieces, fit_languages, identify_languages, read_pieces
 from wattweather.llm.line_dedup import drop_shared_lines
@@ -61,9 +61,7 @@ def language_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
-    vocabulary = default_vocabulary()
-    encoded = encode_texts(_documents(spark, tables_dir, "doc_id", "text"), vocabulary)
-    return decode_ids(encoded, vocabulary).select(
+    return encode_and_decode(_documents(spark, tables_dir, "doc_id", "text"), default_vocabulary()).select(
         F.col("id").alias("doc_id"), "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"),
         sha256_hex(F.col("text")).alias("decoded_sha256"))
 
