@@ -9,10 +9,10 @@ checkpoint folder, so a lost executor costs no more than the stage at work.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattweather.llm.bpe import decode_ids, default_vocabulary, encode_texts
+from wattweather.llm.bpe import default_vocabulary, encode_and_decode
 from wattweather.llm.language_id import (
     UNDETERMINED,
     default_pieces,
@@ -23,8 +23,8 @@ from wattweather.llm.language_id import (
 from wattweather.llm.line_dedup import drop_shared_lines
 from wattweather.llm.mixing import mixed_documents
 from wattweather.llm.near_dedup import near_duplicate_groups
-from wattweather.llm.text import lines, lower_ascii, present, strip_spaces
-from wattweather.session import fresh_dir, materialize
+from wattweather.llm.text import present
+from wattweather.session import fresh_dir
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -41,36 +41,27 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
         *[F.col("language").alias(c) if c == "lang" else F.col("document")[c].alias(c) for c in docs.columns])
 
 
+def _sized(docs: DataFrame, columns: list[str]) -> DataFrame:
+    """The given columns, with ``n_chars``, if it is one of them, counted anew."""
+    return docs.select(*[F.char_length("text").cast(docs.schema[c].dataType).alias(c) if c == "n_chars" else c for c in columns])
+
+
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Remove lines found in ten or more documents.
+    """Remove lines found in ten or more documents from all of these but the first.
 
-    A document that would lose over half its text may be one of a group of
-    copies.  Of such documents, the one with the smallest id that holds a line
-    keeps it, so that a group of copies survives once.
+    So a group of copies survives once.  A null text becomes an empty one, and a
+    document that loses all its lines stays with an empty text.
     """
-    def hashes(text: Column) -> Column:
-        return F.transform(lines(lower_ascii(text)), lambda line: F.xxhash64(strip_spaces(line)))
-
-    text, kept = present(F.col("document.text")), F.col("kept_text")
-    copy = 2 * F.char_length(kept) < F.char_length(text)
-    cut = materialize(drop_shared_lines(docs).select(
-        *[F.when(copy, text).otherwise(kept).alias(c) if c == "text" else F.col("document")[c].alias(c) for c in docs.columns],
-        F.when(copy, F.array_except(hashes(text), hashes(kept))).alias("shared_lines")))
-    copies = cut.where("shared_lines is not null").withColumn("row_key", F.xxhash64("doc_id", "text"))
-    first = (copies.select("doc_id", "row_key", F.explode("shared_lines").alias("line"))
-             .groupBy("line").agg(F.min(F.struct("doc_id", "row_key")).alias("first"))
-             .groupBy(F.col("first.row_key").alias("row_key")).agg(F.collect_list("line").alias("own_lines")))
-    dropped = F.array_except("shared_lines", F.coalesce("own_lines", F.array().cast("array<bigint>")))
-    stay = F.filter(F.arrays_zip(lines(F.col("text")).alias("line"), hashes(F.col("text")).alias("hash")),
-                    lambda line: ~F.array_contains("dropped_lines", line["hash"]))
-    reduced = (copies.join(first, "row_key", "left").withColumn("dropped_lines", dropped)
-               .withColumn("text", F.array_join(stay["line"], "\n")))
-    cleaned = cut.where("shared_lines is null").select(docs.columns).union(reduced.select(docs.columns))
-    return cleaned.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
+    cut = drop_shared_lines(docs, keep_first=True)
+    return _sized(cut.select(*[F.col("kept_text").alias(c) if c == "text" else F.col("document")[c].alias(c)
+                               for c in docs.columns]), docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
+    """Keep the document with the smallest id of each group of near copies.
+
+    Repeated rows and texts that are null or empty are one group each.
+    """
     first = near_duplicate_groups(docs).where("id <=> group_id").select("id", "text_key").distinct()
     rows = docs.select(F.struct("*").alias("document"), F.col("doc_id").alias("row_id"),
                        F.xxhash64(present(F.col("text"))).alias("row_key"))
@@ -79,15 +70,16 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Draw the sources by weight in blocks of 2,048 words; a document may come again or in parts."""
-    return mixed_documents(docs, block_words=2048, slots_per_shard=1024).withColumn(
-        "n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
+    """Draw the sources by weight in blocks of 2,048 words; a document may come again or in parts.
+
+    Documents without words are never drawn.
+    """
+    return _sized(mixed_documents(docs, block_words=2048, slots_per_shard=1024), docs.columns)
 
 
-def encode_and_decode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Token ids of every text, with the text decoded from them."""
-    vocabulary = default_vocabulary()
-    return decode_ids(encode_texts(docs, vocabulary), vocabulary).withColumnRenamed("id", "doc_id")
+def token_ids(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Token ids of every text, with the text decoded from them.  A null text has none."""
+    return encode_and_decode(docs, default_vocabulary()).withColumnRenamed("id", "doc_id")
 
 
 STAGES = [
@@ -95,7 +87,7 @@ STAGES = [
     ("shared lines", remove_shared_lines),
     ("near copies", keep_one_of_each_group),
     ("source mix", mix_by_source),
-    ("token ids", encode_and_decode),
+    ("token ids", token_ids),
 ]
 
 

@@ -118,21 +118,11 @@ def build_energy(grid_responses: DataFrame, series_responses: DataFrame, cities:
     asked = small_side(hours.select("run_id", "city_id").distinct())
     checked = grid_rows(grid_responses.join(asked, ["run_id", "city_id"], "left_semi"))
     carry = () if once else ("response_id",)
-    return _energy(primary_energy(grid_rows(grid_responses, once=once), runs, carry), hours, cities,
-                   _covered(primary_energy(checked, runs)))
+    return energy_from_parts(primary_energy(grid_rows(grid_responses, once=once), runs, carry), hours, cities,
+                             primary_energy(checked, runs))
 
 
-def _covered(primary: DataFrame) -> DataFrame:
-    return primary.select("run_id", "city_id").distinct()
-
-
-def _energy(primary: DataFrame, hours: DataFrame, cities: DataFrame,
-            covered: DataFrame) -> DataFrame:
+def energy_from_parts(primary: DataFrame, hours: DataFrame, cities: DataFrame, checked: DataFrame) -> DataFrame:
+    """Primary rows, and fallback rows from ``hours`` for the city-runs without a row in ``checked``."""
+    covered = checked.select("run_id", "city_id").distinct()
     return primary.unionByName(fallback_energy(hours, cities, covered), allowMissingColumns=True)
-
-
-def build_energy_from_rows(items: DataFrame, hourly: DataFrame, cities: DataFrame,
-                           runs: DataFrame) -> DataFrame:
-    """``build_energy`` over grid items and hourly pairs parsed from de-duplicated responses."""
-    primary = primary_energy(items, runs)
-    return _energy(primary, fallback_candidates(hourly, runs), cities, _covered(primary))
