@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 from compare import differences
 from wattweather import jobs
 from wattweather.operators.ranking import first_n_per_key
-from wattweather.plans.build import build_energy_from_rows
-from wattweather.plans.history import (ENERGY_HISTORY_COLUMNS, WEATHER_HISTORY_COLUMNS,
-                                       energy_history, merge_energy_run, merge_weather_run,
-                                       weather_history)
-from wattweather.plans.build import build_energy, build_weather
+from wattweather.plans.build import (build_energy, build_weather, energy_from_parts, fallback_candidates,
+                                     primary_energy)
+from wattweather.plans.history import (ENERGY_HISTORY_COLUMNS, WEATHER_HISTORY_COLUMNS, energy_history,
+                                       latest_energy, latest_weather, weather_history)
 from wattweather.plans.runs import run_windows
 from wattweather.sources.csv_files import WEATHER_SCHEMA, read_csv_table, write_csv_table
+from wattweather.sources.stored_history import merge_rows
 from wattweather.sources.tables import load_archive
 
 D = dt.date
@@ -36,7 +36,8 @@ def test_fallback_only_for_cities_without_primary(spark):
     hourly = spark.createDataFrame(hours, "response_id long, run_id long, city_id long, series_id string, "
                                           "pos int, ts timestamp_ntz, value double, value_units string")
     cities = spark.createDataFrame([(100, "RA"), (200, "RB"), (300, "RC")], "city_id long, region_code string")
-    rows = build_energy_from_rows(items, hourly, cities, runs).collect()
+    primary = primary_energy(items, runs)
+    rows = energy_from_parts(primary, fallback_candidates(hourly, runs), cities, primary).collect()
     by_city = {}
     for r in rows:
         by_city.setdefault(r.city_id, []).append(r)
@@ -54,17 +55,14 @@ def test_merging_runs_one_by_one_equals_the_batch_history(spark, small_dir):
     order = [r.run_id for r in runs.orderBy("started_at").collect()]
     built_w = build_weather(a.weather_responses, runs).cache()
     built_e = build_energy(a.grid_responses, a.series_responses, a.cities, runs).cache()
-    table_w = spark.createDataFrame([], built_w.select(*WEATHER_HISTORY_COLUMNS).schema)
-    table_e = spark.createDataFrame([], built_e.select(*ENERGY_HISTORY_COLUMNS).schema)
-    # apply the last five runs in reverse order and twice, after all earlier runs together
     early, late = order[:-5], order[-5:]
-    table_w = merge_weather_run(table_w, built_w.where(F.col("run_id").isin(early)), runs)
-    table_e = merge_energy_run(table_e, built_e.where(F.col("run_id").isin(early)), runs)
-    for run_id in list(reversed(late)) + late:
-        table_w = merge_weather_run(table_w, built_w.where(F.col("run_id") == run_id), runs)
-        table_e = merge_energy_run(table_e, built_e.where(F.col("run_id") == run_id), runs)
-    assert differences(table_w.toPandas(), weather_history(a).toPandas()) == []
-    assert differences(table_e.toPandas(), energy_history(a).toPandas()) == []
+    for columns, built, latest, want in ((WEATHER_HISTORY_COLUMNS, built_w, latest_weather, weather_history(a)),
+                                         (ENERGY_HISTORY_COLUMNS, built_e, latest_energy, energy_history(a))):
+        # apply the last five runs in reverse order and twice, after all earlier runs together
+        table = latest(built.where(F.col("run_id").isin(early))).select(*columns)
+        for run_id in list(reversed(late)) + late:
+            table = merge_rows(table, built.where(F.col("run_id") == run_id).select(*columns), runs)
+        assert differences(table.toPandas(), want.toPandas()) == []
 
 
 def test_csv_round_trip_and_empty_table_keeps_old_output(spark, scratch_dir):

@@ -531,6 +531,71 @@ UNION ALL
 SELECT 'respondent', respondent, max(date) FROM grid_readings WHERE value IS NOT NULL GROUP BY respondent"""
 
 
+STREAM_QUARANTINE_SQL = RESPONSE_QUARANTINE_SQL
+
+REFETCH_PLAN_SQL = ALL_DAILY + """,
+asked AS (
+  SELECT DISTINCT 'weather' AS feed, city_id,
+         CAST(unnest(generate_series(request_start, request_end, INTERVAL 1 DAY)) AS DATE) AS date FROM weather_responses
+  UNION
+  SELECT DISTINCT 'grid', city_id,
+         CAST(unnest(generate_series(request_start, request_end, INTERVAL 1 DAY)) AS DATE) FROM grid_responses),
+present AS (SELECT 'weather' AS feed, city_id, date FROM W UNION SELECT 'grid', city_id, date FROM E),
+missing AS (
+  SELECT a.*, row_number() OVER (PARTITION BY a.feed, a.city_id ORDER BY a.date) AS rk
+  FROM asked a LEFT JOIN present p ON p.feed = a.feed AND p.city_id = a.city_id AND p.date = a.date
+  WHERE p.date IS NULL)
+SELECT m.feed, m.city_id, CASE m.feed WHEN 'weather' THEN any_value(c.station_id) ELSE any_value(c.region_code) END AS target,
+       min(m.date) AS start_date, max(m.date) AS end_date, count(*) AS days
+FROM missing m LEFT JOIN cities c ON c.city_id = m.city_id
+GROUP BY m.feed, m.city_id, m.date - CAST(m.rk AS INTEGER)"""
+
+FEED_HISTORY_SQL = _with(WEATHER_READINGS, GRID_READINGS) + """,
+readings AS (
+  SELECT 'weather' AS feed, station_id AS key, date, datatype AS item, CAST(NULL AS VARCHAR) AS timezone,
+         fetched_at, response_id, value
+  FROM weather_readings WHERE datatype IN ('TMAX', 'TMIN')
+  UNION ALL
+  SELECT 'grid', g.respondent, g.date, g.type, g.timezone, r.fetched_at, g.response_id, g.value
+  FROM grid_readings g JOIN gresp r ON r.response_id = g.response_id),
+ranked AS (
+  SELECT *, dense_rank() OVER (PARTITION BY feed, key, date, item, timezone ORDER BY fetched_at DESC, response_id DESC) AS rk
+  FROM readings)
+SELECT feed, key, date, item, timezone, avg(value) AS value
+FROM ranked WHERE rk = 1 GROUP BY ALL"""
+
+WEATHER_ENERGY_JOIN_FILTERED_SQL = ALL_DAILY + """
+SELECT * FROM J
+WHERE date BETWEEN DATE '2024-06-01' AND DATE '2024-08-31' AND city_id IN (
+  SELECT c.city_id FROM cities c JOIN grid_regions g ON g.region_code = c.region_code WHERE g.home_timezone = 'Eastern')"""
+
+REBUILD_ENERGY_WINDOW_SQL = _with(RUNS, GRID_READINGS, FALLBACK_HOURLY) + """,
+items AS (
+  SELECT g.*, r.fetched_at,
+         dense_rank() OVER (PARTITION BY g.city_id, g.date, g.respondent, g.type, g.timezone
+                            ORDER BY r.fetched_at DESC, g.response_id DESC) AS rk
+  FROM grid_readings g JOIN gresp r ON r.response_id = g.response_id JOIN ok_runs o ON o.run_id = g.run_id
+  WHERE g.date BETWEEN DATE '2024-12-29' - 90 AND DATE '2024-12-29'),
+hours AS (
+  SELECT h.*, CAST(h.ts AS DATE) AS date, r.fetched_at,
+         dense_rank() OVER (PARTITION BY h.city_id, CAST(h.ts AS DATE) ORDER BY r.fetched_at DESC, h.response_id DESC) AS rk
+  FROM fallback_hourly h JOIN sresp r ON r.response_id = h.response_id JOIN ok_runs o ON o.run_id = h.run_id
+  WHERE CAST(h.ts AS DATE) BETWEEN DATE '2024-12-29' - 90 AND DATE '2024-12-29'
+    AND h.city_id NOT IN (SELECT city_id FROM items)),
+spans AS (
+  SELECT city_id, min(date) AS d0, max(date) AS d1, arg_max(value_units, (fetched_at, response_id)) AS units,
+         arg_max(run_id, (fetched_at, response_id)) AS run_id
+  FROM hours WHERE rk = 1 GROUP BY city_id),
+filled AS (SELECT *, CAST(unnest(generate_series(d0, d1, INTERVAL 1 DAY)) AS DATE) AS date FROM spans)
+SELECT city_id, date, respondent AS region, type, timezone, value, value_units, 'primary' AS source, seq, run_id
+FROM items WHERE rk = 1
+UNION ALL
+SELECT f.city_id, f.date, c.region_code, NULL, NULL,
+       (SELECT avg(h.value) FROM hours h WHERE h.rk = 1 AND h.city_id = f.city_id AND h.date = f.date),
+       f.units, 'fallback', 0, f.run_id
+FROM filled f LEFT JOIN cities c ON c.city_id = f.city_id"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Job name to DuckDB SQL, for every job stated here."""
     suffix = "_SQL"
