@@ -24,7 +24,7 @@ from tokenizers import Tokenizer
 from wattweather.llm.text import present
 
 # Distinct words, and bytes of them, that a worker remembers before it starts a new table.
-TABLE_WORDS, TABLE_BYTES = 150_000, 16_000_000
+TABLE_WORDS, TABLE_BYTES = 600_000, 32_000_000
 # Words encoded and bytes of text held at a time.
 ENCODE_WORDS = 4000
 BATCH_BYTES = 4_000_000
