@@ -23,8 +23,8 @@ from tokenizers import Tokenizer
 
 from wattweather.llm.text import present
 
-# Distinct words, and bytes of them, that a worker remembers before it starts a new table.
-TABLE_WORDS, TABLE_BYTES = 600_000, 32_000_000
+# Distinct words, and bytes of them, in a worker's table before it starts a new one.
+TABLE_WORDS, TABLE_BYTES = 150_000, 16_000_000
 # Words encoded and bytes of text held at a time.
 ENCODE_WORDS = 4000
 BATCH_BYTES = 4_000_000
@@ -58,23 +58,30 @@ def piece_table(tokenizer: Tokenizer) -> list[bytes]:
 
 
 class WordTable:
-    """Token ids of distinct words, as bytes, kept in the given dictionary."""
+    """Token ids of distinct words, as bytes, kept in the two given dictionaries.
 
-    def __init__(self, tokenizer: Tokenizer, ids: dict[str, bytes]):
-        self.tokenizer, self.ids, self.size = tokenizer, ids, sum(map(len, ids))
+    A full table becomes the old one, and words met again move on to the new one,
+    so that frequent words are never forgotten.
+    """
+
+    def __init__(self, tokenizer: Tokenizer, tables: list[dict[str, bytes]]):
+        self.tokenizer, self.tables, self.size = tokenizer, tables, sum(map(len, tables[0]))
 
     def encode(self, words: list[str]) -> list[bytes]:
         """The ids of each string as little-endian unsigned 32-bit integers."""
-        if len(self.ids) > TABLE_WORDS or self.size > TABLE_BYTES:
-            self.ids.clear()
+        if len(self.tables[0]) > TABLE_WORDS or self.size > TABLE_BYTES:
+            self.tables[:] = {}, self.tables[0]
             self.size = 0
-        new = [word for word in words if word not in self.ids]
-        self.size += sum(map(len, new))
+        known, old = self.tables
+        fresh = set(words).difference(known)
+        self.size += sum(map(len, fresh))
+        known.update((word, old[word]) for word in fresh if word in old)
+        new = [word for word in fresh if word not in old]
         for i in range(0, len(new), ENCODE_WORDS):
             part = new[i:i + ENCODE_WORDS]
             for word, found in zip(part, self.tokenizer.encode_batch(part, add_special_tokens=False)):
-                self.ids[word] = array("I", found.ids).tobytes()
-        return [self.ids[word] for word in words]
+                known[word] = array("I", found.ids).tobytes()
+        return [known[word] for word in words]
 
     def encode_whole(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
@@ -171,7 +178,7 @@ def encode_texts(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_
     no tokens.  Ids may be null or repeated, and other columns are ignored.
     """
     # A broadcast value lives in its Python worker from task to task, and so does the word table.
-    state = docs.sparkSession.sparkContext.broadcast((load_tokenizer(vocabulary), {}))
+    state = docs.sparkSession.sparkContext.broadcast((load_tokenizer(vocabulary), [{}, {}]))
     texts, schema = _texts(docs, id_col, text_col)
     return texts.mapInArrow(lambda batches: _encoded(batches, WordTable(*state.value)), schema)
 
@@ -190,11 +197,11 @@ def decode_ids(encoded: DataFrame, vocabulary: str) -> DataFrame:
 def encode_and_decode(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """:func:`encode_texts` and then :func:`decode_ids`, in one Python worker per task instead of two."""
     tokenizer = load_tokenizer(vocabulary)
-    state = docs.sparkSession.sparkContext.broadcast((tokenizer, {}, piece_table(tokenizer)))
+    state = docs.sparkSession.sparkContext.broadcast((tokenizer, [{}, {}], piece_table(tokenizer)))
     texts, schema = _texts(docs, id_col, text_col)
 
     def both(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, ids, pieces = state.value
-        return _decoded(_encoded(batches, WordTable(tokenizer, ids)), pieces)
+        tokenizer, tables, pieces = state.value
+        return _decoded(_encoded(batches, WordTable(tokenizer, tables)), pieces)
 
     return texts.mapInArrow(both, schema + ", text string")
