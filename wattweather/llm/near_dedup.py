@@ -3,10 +3,15 @@
 The 5-word shingles of a text are numbered by occurrence.  Each of many hash
 functions picks the smallest few of them, and these, kept in text order, make
 one bucket key; texts share a key with a chance that falls steeply with their
-edit similarity.  In each bucket all texts are compared with a few leaders, then
-with eight times as many new ones, and so on, until those that have not led are
-one component.  Texts that a chain of links joins already are not compared, and
-the text with most links leads first, so that an original soon joins its copies.
+edit similarity.
+
+Most of a large group of copies are like one text, the original or its nearest
+copy, which also shares more buckets with others than any of them.  So each
+bucket's texts are first aligned with the one that meets most texts.  Then all
+buckets are sorted by minima of their texts, in several orders, and neighbours
+that no chain of links joins yet are aligned.  This is repeated in other orders
+until it finds no new link or each minimum has served.  Every pass aligns a fixed
+number of pairs per text, however large its bucket is.
 """
 
 from __future__ import annotations
@@ -30,11 +35,8 @@ TABLES = 28
 # so that two texts whose lengths differ by a fifth always share one kind.
 PICKS, SHORT_PICKS = 6, 4
 LONG_FROM, SHORT_TO = 20, 26
-# Hash functions whose minimum two texts must share to be aligned at all: at a
-# similarity of 0.8 fewer are shared by one pair in ten thousand.
-SHARED_MINIMA = 14
-# How many times more leaders each pass has in a bucket than the one before.
-MORE_LEADERS = 8
+# Minima in one order of a bucket's texts, and orders in one pass.
+ORDER_MINIMA, ORDERS = 3, 3
 SALTS = mix(np.arange(1, TABLES + 1, dtype=np.uint64))
 
 
@@ -97,6 +99,25 @@ def _verified(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame
         compare, "leader long, key long, alike boolean")
 
 
+def _neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Pairs of neighbours in a sorted bucket that belong to separate components."""
+    last = None
+    for batch in batches:
+        rows = batch if last is None else pd.concat([last, batch])
+        bucket, component, key = (rows[c].to_numpy() for c in ("bucket", "component", "key"))
+        at = np.flatnonzero((bucket[1:] == bucket[:-1]) & (component[1:] != component[:-1]))
+        yield pd.DataFrame({"leader": np.minimum(key[at], key[at + 1]), "key": np.maximum(key[at], key[at + 1])})
+        last = rows.tail(1)
+
+
+def _joined(labels: DataFrame | None, found: DataFrame) -> DataFrame:
+    """``node`` and ``component`` after the new links; known components enter as stars, which join at once."""
+    links = found.where("alike").select(F.col("leader").alias("a"), F.col("key").alias("b"))
+    if labels is not None:
+        links = links.union(labels.where("node != component").select("node", "component"))
+    return connected_components(links)
+
+
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                           threshold: float = 0.8) -> DataFrame:
     """Group texts linked by similarities of at least ``threshold``.
@@ -119,52 +140,35 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
                                     "minima": [minima for _, minima in signed]})
 
     signed = materialize(keyed.where(F.length("text") > 0).select("text_key", "text")
-                         .mapInPandas(sign, "key long, buckets array<long>, minima array<int>"))
+                         .mapInPandas(sign, "key long, buckets array<long>, minima array<int>")
+                         .where("buckets is not null").dropDuplicates(["key"]))
     entries = signed.select("key", F.explode("buckets").alias("bucket"))
-    shared = entries.groupBy("bucket").agg(F.min("key").alias("main"), F.max("key").alias("high")).where("main < high")
-    members = materialize(entries.join(shared.select("bucket", "main"), "bucket").distinct()
-                          .join(signed.groupBy("key").agg(F.first("minima").alias("minima")), "key")
-                          .withColumns({"component": F.col("key"), "links": F.lit(0).cast("long")}))
-    texts = materialize(keyed.join(members.select(F.col("key").alias("text_key")).distinct(), "text_key")
+    members = materialize(entries.join(entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"), "bucket"))
+    met = materialize(members.groupBy("key").agg(F.sum("size").alias("met")))
+    texts = materialize(keyed.join(met.select(F.col("key").alias("text_key")), "text_key")
                         .groupBy(F.col("text_key").alias("key")).agg(F.first("text").alias("text")))
-    checked, labels, slots = None, None, 0
-    while not members.isEmpty():
-        # One text of the bucket's main component leads, and one of each slot of the others.
-        slot = F.when(F.col("component") == F.col("main"), -1)
-        if slots:
-            slot = slot.otherwise(F.pmod(F.xxhash64("key", F.lit(slots)), F.lit(slots)))
-        leaders = (members.withColumn("slot", slot).where("slot is not null").groupBy("bucket", "slot")
-                   .agg(F.min_by(F.struct("key", "minima", "component"), F.struct(-F.col("links"), "key")).alias("leader"))
-                   .groupBy("bucket").agg(F.collect_list("leader").alias("leaders")))
-        led = members.join(leaders, "bucket")
-        near = led.select("key", F.explode(F.filter("leaders", lambda leader: (
-            leader["component"] != F.col("component"))
-            & (F.size(F.array_intersect(leader["minima"], F.col("minima"))) >= SHARED_MINIMA))["key"]).alias("leader"))
-        pairs = near.select(F.least("leader", "key").alias("leader"), F.greatest("leader", "key").alias("key")).distinct()
-        if checked is not None:
-            pairs = pairs.join(checked, ["leader", "key"], "left_anti")
-        found = materialize(_verified(pairs, texts, threshold))
-        checked = found if checked is None else checked.union(found)
-        if not found.where("alike").isEmpty():
-            alike = checked.where("alike").select(F.col("leader").alias("a"), F.col("key").alias("b"))
-            links = alike.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("links"))
-            labels = materialize(connected_components(alike).join(links, "node"))
-        # A leader has met its whole bucket and leaves; a bucket whose other texts are one component is done.
-        rest = led.where(~F.exists("leaders", lambda leader: leader["key"] == F.col("key"))).select(
-            "bucket", "key", "minima", "component", "links")
-        if labels is not None:
-            rest = rest.drop("component", "links").join(labels, F.col("key") == F.col("node"), "left").select(
-                "bucket", "key", "minima", F.coalesce("component", "key").alias("component"),
-                F.coalesce("links", F.lit(0)).alias("links"))
-        open_buckets = (rest.groupBy("bucket", "component").count().groupBy("bucket")
-                        .agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("parts"))
-                        .where("parts > 1").select("bucket", "main"))
-        members, slots = materialize(rest.join(open_buckets, "bucket")), max(slots, 1) * MORE_LEADERS
-    rows = keyed.select("id", "text_key")
-    if labels is None:
-        grouped = rows.withColumn("component", F.col("text_key"))
+    central = members.join(met, "key").groupBy("bucket").agg(F.max_by("key", F.struct("met", "key")).alias("central"))
+    pairs = members.join(central, "bucket").where("key != central").select(
+        F.least("central", "key").alias("leader"), F.greatest("central", "key").alias("key"))
+    minima = signed.join(met, "key", "left_semi").select("key", "minima")
+    checked = found = materialize(_verified(pairs.distinct(), texts, threshold))
+    labels = None
+    for first in range(1, TABLES - ORDERS * ORDER_MINIMA + 2, ORDERS * ORDER_MINIMA):
+        labels = _joined(labels, found)
+        # Each order has buckets of its own; sorting by place too spreads a large one over many tasks.
+        places = F.array(*[F.slice("minima", first + i * ORDER_MINIMA, ORDER_MINIMA) for i in range(ORDERS)])
+        placed = (minima.join(labels, F.col("key") == F.col("node"), "left")
+                  .select("key", F.coalesce("component", "key").alias("component"), F.posexplode(places).alias("order", "place")))
+        pairs = (members.select("bucket", "key").join(placed, "key").withColumn("bucket", F.xxhash64("bucket", "order"))
+                 .repartitionByRange("bucket", "place", "key").sortWithinPartitions("bucket", "place", "key")
+                 .select("bucket", "component", "key").mapInPandas(_neighbours, "leader long, key long"))
+        found = materialize(_verified(pairs.distinct().join(checked, ["leader", "key"], "left_anti"), texts, threshold))
+        if found.where("alike").isEmpty():
+            break
+        checked = checked.union(found)
     else:
-        grouped = rows.join(labels, F.col("text_key") == F.col("node"), "left").select(
-            "id", "text_key", F.coalesce("component", "text_key").alias("component"))
+        labels = _joined(labels, found)
+    grouped = keyed.select("id", "text_key").join(labels, F.col("text_key") == F.col("node"), "left").select(
+        "id", "text_key", F.coalesce("component", "text_key").alias("component"))
     names = grouped.groupBy("component").agg(F.min("id").alias("group_id"))
     return grouped.join(names, "component").select("id", "group_id", "text_key")
