@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wattweather.llm.bpe import encode_texts
+from wattweather.llm.bpe import encode_texts, load_tokenizer
 from wattweather.llm.permutation import permute
 from wattweather.session import materialize
 
@@ -66,6 +66,8 @@ def write_token_shards(docs: DataFrame, vocabulary: str, out: str, id_col: str =
     A null text adds only its end-of-text token; an empty table writes no shard.
     The packed sequences are checkpointed once, so a lost executor changes nothing.
     """
+    if load_tokenizer(vocabulary).get_vocab_size() > 1 << 16:
+        raise ValueError("token shards hold 16-bit ids; the vocabulary has more than 65,536")
     packed = materialize(pack_sequences(encode_texts(docs, vocabulary, id_col, text_col), length, end_id))
     sizes = packed.groupBy("part").count()
     offsets = sizes.select("part", (F.sum("count").over(Window.orderBy("part")) - F.col("count")).alias("first"))
@@ -75,10 +77,12 @@ def write_token_shards(docs: DataFrame, vocabulary: str, out: str, id_col: str =
     def slot_of(index: pd.Series) -> pd.Series:
         return pd.Series(permute(index.to_numpy(), total, key))
 
-    placed = (packed.join(offsets, "part").withColumn("slot", slot_of(F.col("first") + F.col("number")))
-              .withColumn("shard", F.floor(F.col("slot") / shard_rows)))
+    # One row per partition, however long the partitions are.
+    placed = (packed.join(F.broadcast(offsets), "part").withColumn("slot", slot_of(F.col("first") + F.col("number")))
+              .withColumn("shard", F.floor(F.col("slot") / shard_rows).cast("int")))
     shards = max(1, -(-total // shard_rows))
-    (placed.repartitionByRange(shards, "shard").sortWithinPartitions("shard", "slot")
+    # A shard is a range of slots, so its number names the partition and no sampling is needed.
+    (placed.repartitionById(shards, F.col("shard")).sortWithinPartitions("shard", "slot")
      .select("shard", F.col("ids").cast("string").alias("value"))
      .write.mode("errorifexists").partitionBy("shard").text(out))
     return placed.select("slot", "shard", (F.col("slot") % shard_rows).alias("row"), "part", "number",
