@@ -8,6 +8,7 @@ the system temp directory; a cluster session without it is an error.
 
 from __future__ import annotations
 
+import gc
 import os
 import tempfile
 import uuid
@@ -124,3 +125,13 @@ def small_side(df, max_rows: int = 100_000):
     """
     written = materialize(df)
     return broadcast(written) if written.limit(max_rows + 1).count() <= max_rows else written
+
+
+def free_shuffle_files(spark: SparkSession) -> None:
+    """Let Spark delete shuffle and checkpoint files that no DataFrame refers to any more.
+
+    Spark deletes them when the driver collects its garbage, which may not happen
+    for half an hour.  For jobs of several passes, each with its own large shuffle.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
