@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from wattweather.llm.components import connected_components
 from wattweather.llm.shingles import grams, mix, numbered, word_hashes
 from wattweather.llm.text import present
-from wattweather.session import materialize
+from wattweather.session import free_shuffle_files, materialize
 
 SHINGLE = 5
 TABLES = 28
@@ -147,6 +147,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     met = materialize(members.groupBy("key").agg(F.sum("size").alias("met")))
     texts = materialize(keyed.join(met.select(F.col("key").alias("text_key")), "text_key")
                         .groupBy(F.col("text_key").alias("key")).agg(F.first("text").alias("text")))
+    free_shuffle_files(docs.sparkSession)
     central = members.join(met, "key").groupBy("bucket").agg(F.max_by("key", F.struct("met", "key")).alias("central"))
     pairs = members.join(central, "bucket").where("key != central").select(
         F.least("central", "key").alias("leader"), F.greatest("central", "key").alias("key"))
@@ -154,6 +155,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     checked = found = materialize(_verified(pairs.distinct(), texts, threshold))
     labels = None
     for first in range(1, TABLES - ORDERS * ORDER_MINIMA + 2, ORDERS * ORDER_MINIMA):
+        free_shuffle_files(docs.sparkSession)
         labels = _joined(labels, found)
         # Each order has buckets of its own; sorting by place too spreads a large one over many tasks.
         places = F.array(*[F.slice("minima", first + i * ORDER_MINIMA, ORDER_MINIMA) for i in range(ORDERS)])
