@@ -29,6 +29,7 @@ from wattweather.operators.filters import EVERYTHING, Selection
 from wattweather.operators.joins import join_weather_energy, key_sides, outer_merge
 from wattweather.operators.joins import lookup_series_id as series_lookup
 from wattweather.operators.joins import unknown_region_cities as unknown_regions
+from wattweather.operators.quantiles import distribution
 from wattweather.operators.ranking import first_n_per_key as first_n
 from wattweather.operators.resample import resample_daily
 from wattweather.operators.split import approx_median_split as approx_split
@@ -47,6 +48,7 @@ from wattweather.session import fresh_dir, materialize
 from wattweather.sources import payloads
 from wattweather.sources.csv_files import (ENERGY_SCHEMA, WEATHER_SCHEMA, read_csv_table,
                                            write_csv_table)
+from wattweather.sources.readings_store import READING_COLUMNS, load_readings, read_readings
 from wattweather.sources.stored_history import overwrite_window
 from wattweather.sources.tables import Archive, load_archive
 
@@ -89,6 +91,20 @@ def fallback_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
         "response_id", "run_id", "city_id", "series_id", "ts", "value", "value_units")
 
 
+def readings_store(spark: SparkSession, tables_dir: str, path: str | None = None, cut: str = "2024-07-01") -> DataFrame:
+    """The readings of all feeds from a stored table, brought up to date in two loads.
+
+    The first load takes the responses fetched before ``cut``, the second all
+    others that landed.  A store that ``path`` holds already is continued; without
+    a path a new one is made in the shared checkpoint folder.
+    """
+    path = path or fresh_dir(spark, "readings")
+    a = load_archive(spark, tables_dir)
+    load_readings(spark, a, path, before=cut)
+    load_readings(spark, a, path)
+    return read_readings(spark, path).select(*READING_COLUMNS)
+
+
 def resample_fallback_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily means of every fallback series, gap days included."""
     a = load_archive(spark, tables_dir)
@@ -514,6 +530,11 @@ def approx_median_split(spark: SparkSession, tables_dir: str, selection: Selecti
     return approx_split(j, "value")
 
 
+def energy_distribution(spark: SparkSession, tables_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
+    """Extremes and exact quartiles of the joined energy values, over all and for each measure type."""
+    return distribution(_joined(spark, tables_dir, selection), "type")
+
+
 def geo_overview(spark: SparkSession, tables_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """The map table: latest readings per city with coordinates, colour and size."""
     a, w, e = _history(spark, tables_dir)

@@ -596,6 +596,33 @@ SELECT f.city_id, f.date, c.region_code, NULL, NULL,
 FROM filled f LEFT JOIN cities c ON c.city_id = f.city_id"""
 
 
+ENERGY_DISTRIBUTION_SQL = ALL_DAILY + """,
+scopes AS (
+  SELECT 'all' AS scope, CAST(NULL AS VARCHAR) AS type, value FROM J
+  UNION ALL SELECT 'type', type, value FROM J),
+found AS (
+  SELECT scope, type, count(value) AS n, count(*) - count(value) AS nulls, min(value) AS min_value,
+         quantile_cont(value, 0.25) AS p25, quantile_cont(value, 0.5) AS median,
+         quantile_cont(value, 0.75) AS p75, max(value) AS max_value
+  FROM scopes GROUP BY scope, type)
+SELECT * FROM found
+UNION ALL SELECT 'all', NULL, 0, 0, NULL, NULL, NULL, NULL, NULL WHERE NOT EXISTS (SELECT 1 FROM J)"""
+
+READINGS_STORE_SQL = _with(WEATHER_READINGS, GRID_READINGS, FALLBACK_HOURLY) + """
+SELECT 'weather' AS feed, response_id, run_id, city_id, fetched_at, station_id AS key, page, CAST(NULL AS BIGINT) AS seq,
+       date, CAST(NULL AS TIMESTAMP) AS ts, NULL AS respondent, datatype AS item, NULL AS timezone, attributes, value,
+       NULL AS value_units
+FROM weather_readings
+UNION ALL
+SELECT 'grid', g.response_id, g.run_id, g.city_id, r.fetched_at, g.region_code, g.page, g.seq, g.date, NULL, g.respondent,
+       g.type, g.timezone, NULL, g.value, g.value_units
+FROM grid_readings g JOIN (SELECT DISTINCT response_id, fetched_at FROM grid_responses) r USING (response_id)
+UNION ALL
+SELECT 'series', h.response_id, h.run_id, h.city_id, r.fetched_at, h.series_id, NULL, NULL, CAST(h.ts AS DATE), h.ts, NULL,
+       NULL, NULL, NULL, h.value, h.value_units
+FROM fallback_hourly h JOIN (SELECT DISTINCT response_id, fetched_at FROM series_responses) r USING (response_id)"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Job name to DuckDB SQL, for every job stated here."""
     suffix = "_SQL"

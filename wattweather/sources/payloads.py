@@ -118,14 +118,28 @@ def _elements(responses: DataFrame, keep: Sequence[str], feed: str, once: bool)
     return responses.select(*keep, F.posexplode(body_items(feed)).alias("pos", "e"))
 
 
+def _are_readings(responses: DataFrame) -> bool:
+    """Whether these are stored readings, parsed earlier and free of copies, instead of responses."""
+    return "body" not in responses.columns
+
+
+WEATHER_ROW = ["response_id", "run_id", "city_id", "station_id", "page", "pos", "date", "datatype", "attributes", "value"]
+GRID_ROW = ["response_id", "run_id", "city_id", "region_code", "page", "seq", "date", "respondent", "type", "timezone",
+            "value", "value_units"]
+SERIES_ROW = ["response_id", "run_id", "city_id", "series_id", "pos", "ts", "value", "value_units"]
+
+
 def weather_rows(responses: DataFrame, carry: Sequence[str] = (), once: bool = False) -> DataFrame:
     """Readings of weather bodies, one per ``results`` element.
 
-    Repeated landings count once with ``once``, else each time.
+    Repeated landings count once with ``once``, else each time.  Stored readings
+    are taken as they are, here and for the other feeds.
 
     Columns: response_id, run_id, city_id, station_id, page, pos, date,
     datatype, attributes, value, then the ``carry`` columns of the response.
     """
+    if _are_readings(responses):
+        return responses.select(*WEATHER_ROW, *carry)
     keys = ["response_id", "run_id", "city_id", "station_id", "page", *carry]
     return (_elements(responses, keys, "weather", once)
             .select("response_id", "run_id", "city_id", "station_id", "page", "pos",
@@ -144,6 +158,8 @@ def grid_rows(responses: DataFrame, carry: Sequence[str] = (), once: bool = Fals
     ``seq`` is ``page * 2**32 + position`` and identifies an item across copies.
     The ``carry`` columns of the response come last.
     """
+    if _are_readings(responses):
+        return responses.select(*GRID_ROW, *carry)
     keys = ["response_id", "run_id", "city_id", "region_code", "page", *carry]
     return (_elements(responses, keys, "grid", once)
             .select("response_id", "run_id", "city_id", "region_code", "page",
@@ -168,6 +184,8 @@ def series_rows(responses: DataFrame, carry: Sequence[str] = (), once: bool = Fa
     parse would run the parse again for every pair.  The ``carry`` columns of
     the response come last.
     """
+    if _are_readings(responses):
+        return responses.select(*SERIES_ROW, *carry)
     keys = ["response_id", "run_id", "city_id", "series_id", *carry]
     parsed = _parsed(responses, keys, "series", once).withColumnRenamed("items", "s")
     pairs = parsed.select(*keys,

@@ -29,7 +29,7 @@ RESPONSE_TABLES = ("weather_responses", "grid_responses", "series_responses")
 class Archive:
     """All inputs of the study, each opened as a lazy DataFrame on first use.
 
-    A job therefore only needs the tables it reads.  
+    A job therefore only needs the tables it reads.
     """
 
     def __init__(self, spark: SparkSession, tables_dir: str):
@@ -67,5 +67,6 @@ class Archive:
         return self._table("series_responses")
 
 
-def load_archive(spark: SparkSession, tables_dir: str) -> Archive:
-    return Archive(spark, tables_dir)
+def load_archive(spark: SparkSession, tables_dir: str | Archive) -> Archive:
+    """The tables of a folder; an archive that is open already is taken as it is."""
+    return tables_dir if isinstance(tables_dir, Archive) else Archive(spark, tables_dir)
