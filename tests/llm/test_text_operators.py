@@ -116,13 +116,19 @@ def test_repeated_passages(docs, empty):
     assert drop_repeated_passages(empty).count() == 0
 
 
+def test_repeated_rows_are_one_document(spark):
+    rows = [(1, text_of(1, 30)), (1, text_of(1, 30)), (2, text_of(1, 30)), (None, text_of(2, 25)), (3, text_of(2, 25))]
+    found = drop_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.id or 0, r.n_removed) for r in found) == [(0, 0), (1, 0), (1, 0), (2, 30), (3, 25)]
+
+
 def test_passage_in_very_many_documents(spark, monkeypatch):
     monkeypatch.setattr(substring_dedup, "HOT_SAMPLE", 1)
     passage = text_of(1, 40)
     rows = [(i, f"{text_of(100 + i, 25)} {passage} {text_of(500 + i, 25)}") for i in range(40)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     keyed = docs.selectExpr("doc_id as row_key", "cast(text as binary) as text")
-    assert len(substring_dedup.hot_anchors(keyed, 4)) > 0
+    assert len(substring_dedup.hot_anchors(keyed, 4)[0]) > 0
     found = {r.id: r for r in drop_repeated_passages(docs, shards=4).collect()}
     assert found[0].n_removed == 0 and found[0].kept_text == rows[0][1]
     for i, text in rows[1:]:

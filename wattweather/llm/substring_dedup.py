@@ -2,7 +2,8 @@
 
 Every window of 20 words is sent to the shard that its smallest 8-word hash
 names, so equal windows always meet; neighbouring windows with the same hash
-travel as one segment.  Each shard builds an FM-index of its segments and
+travel as one segment.  The hashes are counted first, and segments whose hash
+stands nowhere else stay behind.  Each shard builds an FM-index of its segments and
 streams their windows through a backward search.  Windows with several matches
 are removed wherever they are not the first.
 
@@ -18,13 +19,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattweather.llm.fm_index import FMIndex
 from wattweather.llm.shingles import SPREAD, grams, mix, word_hashes
 from wattweather.llm.text import present
-from wattweather.session import materialize
+from wattweather.session import free_shuffle_files, materialize
 
 WINDOW = 20
 ANCHOR = 8
@@ -32,6 +33,8 @@ ANCHOR = 8
 PHRASE = 5
 # One document in so many is read to find the hot hashes, which changes only where work is done.
 HOT_SAMPLE = 16
+# About a third of these are repeated and reach the shard.
+SEGMENTS_PER_SHARD = 300_000
 FOUND = "row_key long, start int, stop int, anchor long, digest long"
 
 
@@ -101,54 +104,83 @@ def later_windows(segments: pd.DataFrame) -> pd.DataFrame:
         ["id", "row_key", "start", "stop", "anchor", "digest"]]
 
 
-def hot_anchors(rows: DataFrame, shards: int) -> np.ndarray:
-    """Anchors with more segments than a quarter of an average shard, at most ``4 * shards``."""
-    def anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for words in word_hashes(batch["text"].tolist()):
-                yield pd.DataFrame({"anchor": [anchor for anchor, _, _ in window_segments(words)]}, dtype="int64")
+def document_anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """``row_key`` and ``anchor`` of every segment."""
+    for batch in batches:
+        for i in range(0, len(batch), 500):
+            part = batch.iloc[i:i + 500]
+            found = [[anchor for anchor, _, _ in window_segments(words)] for words in word_hashes(part["text"].tolist())]
+            yield pd.DataFrame({"row_key": np.repeat(part["row_key"].to_numpy(), [len(f) for f in found]),
+                                "anchor": np.array([anchor for f in found for anchor in f], np.int64)})
+
+
+def hot_anchors(rows: DataFrame, shards: int) -> tuple[np.ndarray, int]:
+    """Anchors with more segments than a quarter of an average shard, at most ``4 * shards``, and the number of shards.
 
-    counts = materialize(rows.where(F.pmod("row_key", F.lit(HOT_SAMPLE)) == 0).select("text")
-                         .mapInPandas(anchors, "anchor long").groupBy("anchor").count())
+    There are more shards than asked for if the corpus needs them.
+    """
+    counts = materialize(rows.where(F.pmod("row_key", F.lit(HOT_SAMPLE)) == 0).select("row_key", "text")
+                         .mapInPandas(document_anchors, "row_key long, anchor long").groupBy("anchor").count())
     total = counts.agg(F.sum("count")).first()[0] or 0
-    return np.array([r.anchor for r in counts.where(F.col("count") * 4 * shards > total).collect()], np.int64)
+    shards = max(shards, total * HOT_SAMPLE // SEGMENTS_PER_SHARD)
+    hot = counts.where(F.col("count") * 4 * shards > total).collect()
+    return np.array([r.anchor for r in hot], np.int64), shards
 
 
-def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                           shards: int | None = None) -> DataFrame:
-    """Remove each word covered by a 20-word window that also starts earlier in the corpus.
+def search_shards(rows: DataFrame, id_type: str, shards: int) -> DataFrame:
+    """Send the segments that may be repeated to their shards and return what these find."""
+    hot, shards = hot_anchors(rows, shards)
+    hot = rows.sparkSession.sparkContext.broadcast(hot)
 
-    Earlier means a smaller id, or the same id and an earlier word.  Returns
-    ``id``, ``n_words``, ``n_removed`` and ``kept_text`` (kept words joined by one
-    space), one row per input row.  A null text has no words.  Null ids come
-    first.  Rows with equal ids are one document: a window at the same place in
-    both is not earlier.  ``shards`` should grow with the corpus; by default
-    there are four for each shuffle partition.
-    """
-    shards = shards or 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    text = present(F.col(text_col))
-    rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(F.col(id_col), text).alias("row_key"),
-                       text.cast("binary").alias("text"))
-    id_type = rows.schema["id"].dataType.simpleString()
+    def usual_anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for found in document_anchors(batches):
+            yield found[~np.isin(found["anchor"].to_numpy(), hot.value)]
 
-    hot = docs.sparkSession.sparkContext.broadcast(hot_anchors(rows, shards))
+    # Hot anchors are known to be repeated, so no group here is large.
+    repeated = (rows.select("row_key", "text").mapInPandas(usual_anchors, "row_key long, anchor long")
+                .withColumn("places", F.count("*").over(Window.partitionBy("anchor"))).where("places > 1")
+                .groupBy("row_key").agg(F.collect_set("anchor").alias("repeated")))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        always = set(hot.value.tolist())
         for batch in batches:
             for i in range(0, len(batch), 500):
                 part = batch.iloc[i:i + 500]
-                found = [window_segments(words) for words in word_hashes(part["text"].tolist())]
+                found = []
+                for words, anchors in zip(word_hashes(part["text"].tolist()), part["repeated"]):
+                    wanted = set() if anchors is None else set(anchors.tolist())
+                    found.append([s for s in window_segments(words) if s[0] in wanted or s[0] in always])
                 repeat = np.repeat(np.arange(len(part)), [len(f) for f in found])
                 out = pd.DataFrame([s for f in found for s in f], columns=["anchor", "start", "words"])
                 yield out.assign(id=part["id"].to_numpy()[repeat], row_key=part["row_key"].to_numpy()[repeat],
                                  hot=np.isin(out["anchor"].to_numpy(np.int64), hot.value))[
                     ["id", "row_key", "anchor", "start", "words", "hot"]]
 
-    segments = rows.mapInPandas(
+    segments = rows.join(repeated, "row_key", "left").select("id", "row_key", "text", "repeated").mapInPandas(
         cut, f"id {id_type}, row_key long, anchor long, start int, words binary, hot boolean")
     dealt_by = F.when(F.col("hot"), F.xxhash64("anchor", "row_key")).otherwise(F.col("anchor"))
-    found = materialize(segments.groupBy(F.pmod(dealt_by, F.lit(shards)).alias("shard"))
-                        .applyInPandas(later_windows, f"id {id_type}, {FOUND}"))
+    return materialize(segments.groupBy(F.pmod(dealt_by, F.lit(shards)).alias("shard"))
+                       .applyInPandas(later_windows, f"id {id_type}, {FOUND}"))
+
+
+def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                           shards: int | None = None) -> DataFrame:
+    """Remove each word covered by a 20-word window that also starts earlier in the corpus.
+
+    Earlier means a smaller id, or the same id and an earlier word.  Returns
+    ``id``, ``n_words``, ``n_removed`` and ``kept_text`` (kept words joined by one
+    space), one row per input row.  A null text has no words.  Null ids come
+    first.  Rows with equal ids are one document: a window at the same place in
+    both is not earlier.  ``shards`` is the least number of shards, by default
+    four for each shuffle partition; a large corpus gets more.
+    """
+    shards = shards or 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    text = present(F.col(text_col))
+    rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(F.col(id_col), text).alias("row_key"),
+                       text.cast("binary").alias("text"))
+    id_type = rows.schema["id"].dataType.simpleString()
+    found = search_shards(rows, id_type, shards)
+    free_shuffle_files(docs.sparkSession)
     firsts = found.where("digest is not null")
     origins = (firsts.groupBy("anchor", "digest").agg(F.min(F.struct("id", "start")).alias("origin"),
                                                       F.count("*").alias("places")).where("places > 1"))
