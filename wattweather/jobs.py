@@ -39,6 +39,7 @@ from wattweather.plans.build import ENERGY_COLUMNS, build_energy, build_weather
 from wattweather.plans.dashboard import geo_overview as map_table
 from wattweather.plans.dashboard import all_views, time_series_all, time_series_city, trendline
 from wattweather.plans import demand, feeds
+from wattweather.plans.gap_fill import fill_weather_gaps
 from wattweather.plans.history import (energy_days, energy_history, weather_changes, weather_days, weather_history)
 from wattweather.plans.history import rebuild_energy_window as rebuild_energy
 from wattweather.plans.history import rebuild_weather_window as rebuild_weather
@@ -212,6 +213,12 @@ def weather_history_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return weather_history(load_archive(spark, tables_dir))
 
 
+def weather_gap_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The merged daily weather of every city and date, gaps filled from the nearest city."""
+    a = load_archive(spark, tables_dir)
+    return fill_weather_gaps(weather_history(a), a.cities)
+
+
 def energy_history_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily energy merged over every completed run, a key's newest run's rows winning."""
     return energy_history(load_archive(spark, tables_dir))

@@ -608,6 +608,30 @@ found AS (
 SELECT * FROM found
 UNION ALL SELECT 'all', NULL, 0, 0, NULL, NULL, NULL, NULL, NULL WHERE NOT EXISTS (SELECT 1 FROM J)"""
 
+WEATHER_GAP_FILL_SQL = _with(RUNS, WEATHER_READINGS, WEATHER_BUILT) + """,
+ranked AS (
+  SELECT b.*, row_number() OVER (PARTITION BY b.city_id, b.date ORDER BY b.started_at DESC) AS rk
+  FROM wbuilt b JOIN ok_runs USING (run_id) JOIN cities USING (city_id)),
+days AS (SELECT CAST(unnest(generate_series(min(date), max(date), INTERVAL 1 DAY)) AS DATE) AS date FROM ranked),
+known AS (
+  SELECT c.city_id, d.date, radians(c.lat) AS lat, radians(c.lon) AS lon,
+         CASE WHEN r.tmax <= 130 THEN r.tmax END AS tmax, CASE WHEN r.tmin >= -50 THEN r.tmin END AS tmin
+  FROM cities c CROSS JOIN days d LEFT JOIN ranked r ON r.city_id = c.city_id AND r.date = d.date AND r.rk = 1),
+pairs AS (
+  SELECT a.city_id, a.date, b.city_id AS giver, b.tmax, b.tmin,
+         sin((a.lat - b.lat) / 2) ** 2 + cos(a.lat) * cos(b.lat) * sin((a.lon - b.lon) / 2) ** 2 AS span
+  FROM known a JOIN known b ON a.date = b.date AND a.city_id <> b.city_id
+  WHERE (a.tmax IS NULL OR a.tmin IS NULL) AND a.lat + a.lon + b.lat + b.lon IS NOT NULL),
+near AS (
+  SELECT city_id, date,
+         arg_min({'v': tmax, 'c': giver}, (span, giver)) FILTER (WHERE tmax IS NOT NULL) AS hi,
+         arg_min({'v': tmin, 'c': giver}, (span, giver)) FILTER (WHERE tmin IS NOT NULL) AS lo
+  FROM pairs GROUP BY city_id, date)
+SELECT k.city_id, k.date, coalesce(k.tmax, n.hi.v) AS tmax, coalesce(k.tmin, n.lo.v) AS tmin,
+       CASE WHEN k.tmax IS NOT NULL THEN k.city_id ELSE n.hi.c END AS tmax_from,
+       CASE WHEN k.tmin IS NOT NULL THEN k.city_id ELSE n.lo.c END AS tmin_from
+FROM known k LEFT JOIN near n USING (city_id, date)"""
+
 READINGS_STORE_SQL = _with(WEATHER_READINGS, GRID_READINGS, FALLBACK_HOURLY) + """
 SELECT 'weather' AS feed, response_id, run_id, city_id, fetched_at, station_id AS key, page, CAST(NULL AS BIGINT) AS seq,
        date, CAST(NULL AS TIMESTAMP) AS ts, NULL AS respondent, datatype AS item, NULL AS timezone, attributes, value,
