@@ -181,11 +181,10 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     id_type = rows.schema["id"].dataType.simpleString()
     found = search_shards(rows, id_type, shards)
     free_shuffle_files(docs.sparkSession)
-    firsts = found.where("digest is not null")
-    origins = (firsts.groupBy("anchor", "digest").agg(F.min(F.struct("id", "start")).alias("origin"),
-                                                      F.count("*").alias("places")).where("places > 1"))
-    elsewhere = firsts.join(origins, ["anchor", "digest"]).where(
-        ~(F.col("id").eqNullSafe(F.col("origin.id")) & (F.col("start") == F.col("origin.start"))))
+    # Each shard names at most one first place of a window, so these groups are no larger than the number of shards.
+    origin = F.min(F.struct("id", "start")).over(Window.partitionBy("anchor", "digest"))
+    elsewhere = (found.where("digest is not null").withColumn("origin", origin)
+                 .where(~(F.col("id").eqNullSafe(F.col("origin.id")) & (F.col("start") == F.col("origin.start")))))
     ranges = (found.where("digest is null").select("row_key", "start", "stop")
               .union(elsewhere.select("row_key", "start", "stop"))
               .groupBy("row_key").agg(F.collect_set(F.struct("start", "stop")).alias("ranges"))
