@@ -38,18 +38,24 @@ SEGMENTS_PER_SHARD = 300_000
 FOUND = "row_key long, start int, stop int, anchor long, digest long"
 
 
-def window_segments(words: np.ndarray) -> list[tuple[int, int, bytes]]:
-    """Shard hash, first window and word hashes of each run of windows with one anchor."""
+def segment_places(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Anchor, first word and end of each run of windows with one anchor."""
     if len(words) < WINDOW:
-        return []
+        return np.zeros(0, np.int64), np.zeros(0, int), np.zeros(0, int)
     anchors = grams(words, ANCHOR)
     at = np.lib.stride_tricks.sliding_window_view(anchors, WINDOW - ANCHOR + 1).argmin(axis=1)
     at = at + np.arange(len(at))
     opens = np.concatenate([[0], np.flatnonzero(at[1:] != at[:-1]) + 1])
-    ends = np.concatenate([opens[1:], [len(at)]]) + WINDOW - 1
+    return anchors[at[opens]].view(np.int64), opens, np.concatenate([opens[1:], [len(at)]]) + WINDOW - 1
+
+
+def window_segments(words: np.ndarray, *wanted: np.ndarray) -> list[tuple[int, int, bytes]]:
+    """Anchor, first word and word hashes of each segment whose anchor is in one of the ``wanted`` arrays."""
+    anchors, opens, ends = segment_places(words)
+    kept = np.flatnonzero(np.any([np.isin(anchors, some) for some in wanted], axis=0))
     short = (words >> np.uint64(32)).astype("<u4")
     return [(key, start, short[start:end].tobytes())
-            for key, start, end in zip(anchors[at[opens]].view(np.int64).tolist(), opens.tolist(), ends.tolist())]
+            for key, start, end in zip(anchors[kept].tolist(), opens[kept].tolist(), ends[kept].tolist())]
 
 
 def later_windows(segments: pd.DataFrame) -> pd.DataFrame:
@@ -109,9 +115,9 @@ def document_anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for i in range(0, len(batch), 500):
             part = batch.iloc[i:i + 500]
-            found = [[anchor for anchor, _, _ in window_segments(words)] for words in word_hashes(part["text"].tolist())]
+            found = [segment_places(words)[0] for words in word_hashes(part["text"].tolist())]
             yield pd.DataFrame({"row_key": np.repeat(part["row_key"].to_numpy(), [len(f) for f in found]),
-                                "anchor": np.array([anchor for f in found for anchor in f], np.int64)})
+                                "anchor": np.concatenate([np.zeros(0, np.int64), *found])})
 
 
 def hot_anchors(rows: DataFrame, shards: int) -> tuple[np.ndarray, int]:
@@ -142,14 +148,12 @@ def search_shards(rows: DataFrame, id_type: str, shards: int) -> DataFrame:
                 .groupBy("row_key").agg(F.collect_set("anchor").alias("repeated")))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        always = set(hot.value.tolist())
+        none = np.zeros(0, np.int64)
         for batch in batches:
             for i in range(0, len(batch), 500):
                 part = batch.iloc[i:i + 500]
-                found = []
-                for words, anchors in zip(word_hashes(part["text"].tolist()), part["repeated"]):
-                    wanted = set() if anchors is None else set(anchors.tolist())
-                    found.append([s for s in window_segments(words) if s[0] in wanted or s[0] in always])
+                found = [window_segments(words, hot.value, none if anchors is None else anchors)
+                         for words, anchors in zip(word_hashes(part["text"].tolist()), part["repeated"])]
                 repeat = np.repeat(np.arange(len(part)), [len(f) for f in found])
                 out = pd.DataFrame([s for f in found for s in f], columns=["anchor", "start", "words"])
                 yield out.assign(id=part["id"].to_numpy()[repeat], row_key=part["row_key"].to_numpy()[repeat],
