@@ -8,6 +8,7 @@ import re
 import pytest
 
 from wattweather import jobs
+from wattweather.sources.tables import BATCH_KEY, BODY_BATCH_ROWS, load_archive
 
 BATCH_JOBS = [n for n in (
     "weather_readings", "grid_readings", "fallback_hourly", "resample_fallback_daily",
@@ -55,3 +56,23 @@ def test_response_bodies_are_never_shuffled(spark, small_dir, capsys):
     scans = [step for step in steps if re.match(r"\(\d+\) Scan parquet", step) and "body#" in step]
     assert len([step for step in scans if "grid_responses" in step]) == 2
     assert len(scans) <= 5
+
+
+def _batches_read(plan) -> int:
+    """Parquet batches that a plan turned into rows."""
+    own = plan.metrics().apply("numInputBatches").value() if plan.nodeName() == "ColumnarToRow" else 0
+    return own + sum(_batches_read(plan.children().apply(i)) for i in range(plan.children().size()))
+
+
+def test_response_bodies_are_read_few_rows_at_a_time(spark, scratch_dir):
+    # Bodies made up for this test.
+    rows = spark.range(1000).selectExpr("id as response_id", "concat('{\"response\": ', id, '}') as body").coalesce(1)
+    rows.write.parquet(f"{scratch_dir}/grid_responses.parquet")
+    spark.conf.set(BATCH_KEY, "4096")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        bodies = load_archive(spark, scratch_dir).grid_responses
+        assert len(bodies.collect()) == 1000
+        assert _batches_read(bodies._jdf.queryExecution().executedPlan()) == -(-1000 // BODY_BATCH_ROWS)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
