@@ -76,3 +76,9 @@ def test_response_bodies_are_read_few_rows_at_a_time(spark, scratch_dir):
         assert _batches_read(bodies._jdf.queryExecution().executedPlan()) == -(-1000 // BODY_BATCH_ROWS)
     finally:
         spark.conf.unset("spark.sql.adaptive.enabled")
+
+
+@pytest.mark.parametrize("name", ["weather_readings", "grid_readings", "fallback_hourly"])
+def test_parsed_bodies_are_not_sorted_before_they_are_dealt_out(spark, small_dir, name):
+    above, exchange, below = physical_plan(getattr(jobs, name)(spark, small_dir)).partition("Exchange hashpartitioning")
+    assert exchange and "Sort" in above and "Sort" not in below
