@@ -5,9 +5,11 @@ from __future__ import annotations
 import glob
 import hashlib
 import os
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -15,7 +17,7 @@ import corpus_pipeline
 from wattweather.llm import substring_dedup
 from wattweather.llm.bpe import decode_ids, default_vocabulary, encode_and_decode, encode_texts
 from wattweather.llm.fingerprints import fingerprint_documents, likeness
-from wattweather.llm.language_id import fit_languages, identify_languages
+from wattweather.llm.language_id import fit_languages, identify_languages, letter_runs
 from wattweather.llm.line_dedup import drop_shared_lines
 from wattweather.llm.mixing import mix_sources, mixed_documents, words_taken
 from wattweather.llm.near_dedup import near_duplicate_groups
@@ -239,3 +241,15 @@ def test_pipeline_runs_over_odd_documents(spark, tmp_path):
     assert {row.doc_id for row in result if "Shared by all of them." in row.text} <= {13}
     assert {row.doc_id for row in result if row.text == BASE} == {4}
     assert corpus_pipeline.run(spark, str(tmp_path / "none")).count() == 0
+
+
+def test_letter_runs_hold_few_texts_as_strings():
+    texts = pa.array(["made up for this test " * 20] * 4096)
+    tracemalloc.start()
+    try:
+        runs, ends = letter_runs(texts)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert runs.dictionary.to_pylist() == ["made", "up", "for", "this", "test"] and len(runs) == ends[-1] == 4096 * 100
+    assert peak < 8_000_000

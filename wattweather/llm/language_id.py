@@ -29,6 +29,7 @@ UNDETERMINED = "und"
 # Longer runs of letters are scored in parts, so that products stay above the smallest double.
 RUN = re.compile(r"[^\W\d_]{1,32}")
 MAX_PIECE = 8
+TEXTS_AT_ONCE = 256
 # Probability of a single letter that the vocabulary or a language lacks.
 FLOOR = 1e-7
 BACK_OFF = 1e-3
@@ -127,10 +128,17 @@ class Lattice:
 
 
 def letter_runs(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """All runs of letters in the texts, lower-cased, and where each text's runs end."""
-    runs = [RUN.findall(text.lower()) for text in texts.to_pylist()]
-    ends = np.cumsum([len(found) for found in runs], dtype=np.int64)
-    return pa.array(chain.from_iterable(runs), pa.string()).dictionary_encode(), ends
+    """All runs of letters in the texts, lower-cased, and where each text's runs end.
+
+    Only the runs of ``TEXTS_AT_ONCE`` texts are held as Python strings at a time.
+    """
+    coded, lengths = [], []
+    for start in range(0, len(texts), TEXTS_AT_ONCE):
+        runs = [RUN.findall(text.lower()) for text in texts.slice(start, TEXTS_AT_ONCE).to_pylist()]
+        lengths.extend(len(found) for found in runs)
+        coded.append(pa.array(chain.from_iterable(runs), pa.string()).dictionary_encode())
+    all_runs = pa.chunked_array(coded, pa.dictionary(pa.int32(), pa.string())).unify_dictionaries()
+    return all_runs.combine_chunks(), np.cumsum(lengths, dtype=np.int64)
 
 
 def fit_languages(labelled: DataFrame, pieces: list[str], text_col: str = "text", lang_col: str = "lang",
@@ -206,8 +214,10 @@ def identify_languages(docs: DataFrame, languages: list[str], probs: np.ndarray,
         for batch in batches:
             table, ends = letter_runs(batch.column("text"))
             scores = Lattice(table.dictionary.to_pylist(), index).log_likelihoods(probs)
-            running = np.cumsum(scores[table.indices.to_numpy()], axis=0)
-            running = np.concatenate([np.zeros((1, len(languages))), running])
+            # One row for each run of the batch: filled and summed in place.
+            running = np.zeros((len(table) + 1, len(languages)))
+            np.take(scores, table.indices.to_numpy(), axis=0, out=running[1:], mode="clip")
+            np.cumsum(running, axis=0, out=running)
             likely = np.diff(running[ends], axis=0, prepend=running[:1])
             best = likely.argmax(axis=1)
             score = 1 / np.exp(likely - likely.max(axis=1, keepdims=True)).sum(axis=1)
