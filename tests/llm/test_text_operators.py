@@ -17,7 +17,7 @@ import corpus_pipeline
 from wattweather.llm import substring_dedup
 from wattweather.llm.bpe import decode_ids, default_vocabulary, encode_and_decode, encode_texts
 from wattweather.llm.fingerprints import fingerprint_documents, likeness
-from wattweather.llm.language_id import fit_languages, identify_languages, letter_runs
+from wattweather.llm.language_id import fit_languages, identified, identify_languages, letter_runs, piece_index
 from wattweather.llm.line_dedup import drop_shared_lines
 from wattweather.llm.mixing import mix_sources, mixed_documents, words_taken
 from wattweather.llm.near_dedup import near_duplicate_groups
@@ -25,6 +25,7 @@ from wattweather.llm.permutation import permute
 from wattweather.llm.quality_classifier import fit_quality, score_quality
 from wattweather.llm.quality_rules import apply_quality_rules
 from wattweather.llm.substring_dedup import drop_repeated_passages
+from wattweather.llm.text import BATCH_BYTES
 from wattweather.llm.token_shards import record_type, write_token_shards
 
 SCHEMA = "doc_id long, text string, source string, hash string, document string"
@@ -253,3 +254,15 @@ def test_letter_runs_hold_few_texts_as_strings():
         tracemalloc.stop()
     assert runs.dictionary.to_pylist() == ["made", "up", "for", "this", "test"] and len(runs) == ends[-1] == 4096 * 100
     assert peak < 8_000_000
+
+
+def test_languages_are_found_in_some_megabytes_of_text_at_a_time():
+    # One batch of made-up texts, too large to be scored at once.
+    texts = ["the end " * 25_000, "der " * 50_000, None] * (BATCH_BYTES // 150_000)
+    batch = pa.RecordBatch.from_pydict({"document": range(len(texts)), "text": [text or "" for text in texts]})
+    probs = np.array([[0.9, 0.1], [0.1, 0.9], [0, 0]])
+    found = list(identified(iter([batch]), ["en", "de"], piece_index(["the", "der"]), probs))
+    assert len(found) > 1 and max(part.num_rows for part in found) * 200_000 < 2 * BATCH_BYTES
+    table = pa.Table.from_batches(found).to_pydict()
+    assert table["document"] == list(range(len(texts)))
+    assert table["language"] == ["en", "de", "und"] * (len(texts) // 3)

@@ -21,13 +21,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from wattweather.llm.text import present
+from wattweather.llm.text import present, slices
 
 # Distinct words, and bytes of them, in a worker's table before it starts a new one.
 TABLE_WORDS, TABLE_BYTES = 150_000, 16_000_000
-# Words encoded and bytes of text held at a time.
+# Words encoded at a time.
 ENCODE_WORDS = 4000
-BATCH_BYTES = 4_000_000
 
 
 def default_vocabulary() -> str:
@@ -123,22 +122,11 @@ def cut(data: pa.Buffer, ends: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(ends), [None, pa.py_buffer(offsets), data])
 
 
-def _slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
-    """The batch in runs of rows of about ``BATCH_BYTES``; a longer text comes alone."""
-    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False))
-    start = 0
-    while start < batch.num_rows:
-        done = ends[start - 1] if start else 0
-        stop = max(start + 1, int(np.searchsorted(ends, done + BATCH_BYTES, side="right")))
-        yield batch.slice(start, stop - start)
-        start = stop
-
-
 def _encoded(batches: Iterator[pa.RecordBatch], table: WordTable) -> Iterator[pa.RecordBatch]:
     """``id``, ``token_ids`` and ``n_tokens`` of batches of ``id`` and ``text``."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     for batch in batches:
-        for rows in _slices(batch, "text"):
+        for rows in slices(batch, "text"):
             ids = _encode_batch(rows.column("text"), table)
             yield pa.RecordBatch.from_arrays(
                 [rows.column("id"), ids.cast(pa.binary()), pc.divide(pc.binary_length(ids), 4)],
@@ -149,7 +137,7 @@ def _decoded(batches: Iterator[pa.RecordBatch], pieces: list[bytes]) -> Iterator
     """The batches with the ``text`` that their ``token_ids`` stand for."""
     table = pa.array(pieces, pa.large_binary())
     for batch in batches:
-        for rows in _slices(batch, "token_ids"):
+        for rows in slices(batch, "token_ids"):
             ids = rows.column("token_ids").fill_null(b"").cast(pa.large_binary())
             bounds = np.frombuffer(ids.buffers()[1], np.int64)[ids.offset:ids.offset + len(ids) + 1]
             data = ids.buffers()[2]

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wattweather.llm.text import present
+from wattweather.llm.text import present, slices
 from wattweather.session import materialize
 
 UNDETERMINED = "und"
@@ -160,7 +160,7 @@ def fit_languages(labelled: DataFrame, pieces: list[str], text_col: str = "text"
                            for x in (lang, int(min(1.0, docs_per_language / sizes[lang]) * 1_000_000))])
 
     def runs_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in chain.from_iterable(slices(batch, "text") for batch in batches):
             runs, ends = letter_runs(batch.column("text"))
             rows = pa.table({"lang": batch.column("lang").take(pa.array(np.repeat(
                 np.arange(len(ends)), np.diff(ends, prepend=0)))), "run": runs.dictionary_decode()})
@@ -194,6 +194,26 @@ def fit_languages(labelled: DataFrame, pieces: list[str], text_col: str = "text"
     return languages, (1 - BACK_OFF) * probs + BACK_OFF * probs.mean(axis=1, keepdims=True)
 
 
+def identified(batches: Iterator[pa.RecordBatch], languages: list[str], index: pd.Index,
+               probs: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """``document``, ``language`` and ``score`` of batches of ``document`` and ``text``, some megabytes at a time."""
+    names = np.array([*languages, UNDETERMINED], dtype=object)
+    for batch in chain.from_iterable(slices(batch, "text") for batch in batches):
+        table, ends = letter_runs(batch.column("text"))
+        scores = Lattice(table.dictionary.to_pylist(), index).log_likelihoods(probs)
+        # One row for each run of the batch: filled and summed in place.
+        running = np.zeros((len(table) + 1, len(languages)))
+        np.take(scores, table.indices.to_numpy(), axis=0, out=running[1:], mode="clip")
+        np.cumsum(running, axis=0, out=running)
+        likely = np.diff(running[ends], axis=0, prepend=running[:1])
+        best = likely.argmax(axis=1)
+        score = 1 / np.exp(likely - likely.max(axis=1, keepdims=True)).sum(axis=1)
+        empty = np.diff(ends, prepend=0) == 0
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("document"), pa.array(names[np.where(empty, len(languages), best)], pa.string()),
+             pa.array(np.where(empty, 0.0, score))], names=["document", "language", "score"])
+
+
 def identify_languages(docs: DataFrame, languages: list[str], probs: np.ndarray, pieces: list[str],
                        text_col: str = "text", keep: Sequence[str] = ("doc_id",)) -> DataFrame:
     """Give each text its likeliest language: ``document``, ``language``, ``score``.
@@ -203,31 +223,12 @@ def identify_languages(docs: DataFrame, languages: list[str], probs: np.ndarray,
     ``score`` is the language's share of the probability that all languages give
     the text.  A null text, a text without a letter, and every text when no
     language was fitted get ``und`` and 0.  Each row is scored alone, whatever
-    its other columns hold.  Distinct runs are scored once per batch.
+    its other columns hold.  Distinct runs are scored once for some megabytes of text.
     """
     index = piece_index(pieces)
     state = docs.sparkSession.sparkContext.broadcast((index, probs))
-    names = np.array([*languages, UNDETERMINED], dtype=object)
-
-    def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index, probs = state.value
-        for batch in batches:
-            table, ends = letter_runs(batch.column("text"))
-            scores = Lattice(table.dictionary.to_pylist(), index).log_likelihoods(probs)
-            # One row for each run of the batch: filled and summed in place.
-            running = np.zeros((len(table) + 1, len(languages)))
-            np.take(scores, table.indices.to_numpy(), axis=0, out=running[1:], mode="clip")
-            np.cumsum(running, axis=0, out=running)
-            likely = np.diff(running[ends], axis=0, prepend=running[:1])
-            best = likely.argmax(axis=1)
-            score = 1 / np.exp(likely - likely.max(axis=1, keepdims=True)).sum(axis=1)
-            empty = np.diff(ends, prepend=0) == 0
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("document"), pa.array(names[np.where(empty, len(languages), best)], pa.string()),
-                 pa.array(np.where(empty, 0.0, score))], names=["document", "language", "score"])
-
     found = docs.select(F.struct(*keep).alias("document"), present(F.col(text_col)).alias("text"))
     if not languages:
         return found.select("document", F.lit(UNDETERMINED).alias("language"), F.lit(0.0).alias("score"))
-    return found.mapInArrow(identify, T.StructType([
+    return found.mapInArrow(lambda batches: identified(batches, languages, *state.value), T.StructType([
         found.schema["document"], T.StructField("language", T.StringType()), T.StructField("score", T.DoubleType())]))
