@@ -78,6 +78,19 @@ def test_response_bodies_are_read_few_rows_at_a_time(spark, scratch_dir):
         spark.conf.unset("spark.sql.adaptive.enabled")
 
 
+def test_a_batch_of_long_bodies_takes_ten_megabytes_at_most(spark, scratch_dir):
+    # Bodies made up for this test, as long as the longest that the grid feed sends.
+    rows = spark.range(32).selectExpr("id as response_id", "repeat('x', 1200000) as body").coalesce(1)
+    rows.write.parquet(f"{scratch_dir}/grid_responses.parquet")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        lengths = load_archive(spark, scratch_dir).grid_responses.selectExpr("length(body) as n")
+        total = sum(row["n"] for row in lengths.collect())
+        assert total / _batches_read(lengths._jdf.queryExecution().executedPlan()) <= 10_000_000
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+
+
 @pytest.mark.parametrize("name", ["weather_readings", "grid_readings", "fallback_hourly"])
 def test_parsed_bodies_are_not_sorted_before_they_are_dealt_out(spark, small_dir, name):
     above, exchange, below = physical_plan(getattr(jobs, name)(spark, small_dir)).partition("Exchange hashpartitioning")
