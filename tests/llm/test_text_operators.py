@@ -266,3 +266,22 @@ def test_languages_are_found_in_some_megabytes_of_text_at_a_time():
     table = pa.Table.from_batches(found).to_pydict()
     assert table["document"] == list(range(len(texts)))
     assert table["language"] == ["en", "de", "und"] * (len(texts) // 3)
+
+
+def test_a_megabyte_of_text_is_scored_at_a_time():
+    # One batch of made-up texts of 100,000 characters.
+    texts = ["the end " * 12_500] * 50
+    batch = pa.RecordBatch.from_pydict({"document": range(50), "text": texts})
+    found = identified(iter([batch]), ["en", "de"], piece_index(["the", "der"]), np.array([[0.9, 0.1], [0.1, 0.9], [0, 0]]))
+    assert [part.num_rows for part in found] == [10] * 5
+
+
+def test_a_text_that_its_document_holds_is_sent_once(spark):
+    docs = spark.createDataFrame([(1, "the"), (2, None), (3, "der the der")], "doc_id long, text string")
+    state = ["en", "de"], np.array([[0.9, 0.1], [0.1, 0.9], [0, 0]]), ["the", "der"]
+    whole, ids = identify_languages(docs, *state, keep=["doc_id", "text"]), identify_languages(docs, *state)
+    columns = ["document.doc_id", "language", "score"]
+    assert sorted(whole.select(columns).collect()) == sorted(ids.select(columns).collect())
+    assert sorted(whole.select("document.*").collect()) == sorted(docs.collect())
+    sent = whole._jdf.queryExecution().optimizedPlan().children().apply(0)
+    assert sent.output().size() == 1

@@ -18,6 +18,7 @@ from itertools import chain
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,6 +31,8 @@ UNDETERMINED = "und"
 RUN = re.compile(r"[^\W\d_]{1,32}")
 MAX_PIECE = 8
 TEXTS_AT_ONCE = 256
+# Bytes of text scored at a time: each letter run in them takes a number for every language.
+SCORED_BYTES = 1_000_000
 # Probability of a single letter that the vocabulary or a language lacks.
 FLOOR = 1e-7
 BACK_OFF = 1e-3
@@ -196,9 +199,9 @@ def fit_languages(labelled: DataFrame, pieces: list[str], text_col: str = "text"
 
 def identified(batches: Iterator[pa.RecordBatch], languages: list[str], index: pd.Index,
                probs: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """``document``, ``language`` and ``score`` of batches of ``document`` and ``text``, some megabytes at a time."""
+    """``document``, ``language`` and ``score`` of batches of ``document`` and ``text``, a megabyte at a time."""
     names = np.array([*languages, UNDETERMINED], dtype=object)
-    for batch in chain.from_iterable(slices(batch, "text") for batch in batches):
+    for batch in chain.from_iterable(slices(batch, "text", SCORED_BYTES) for batch in batches):
         table, ends = letter_runs(batch.column("text"))
         scores = Lattice(table.dictionary.to_pylist(), index).log_likelihoods(probs)
         # One row for each run of the batch: filled and summed in place.
@@ -214,6 +217,14 @@ def identified(batches: Iterator[pa.RecordBatch], languages: list[str], index: p
              pa.array(np.where(empty, 0.0, score))], names=["document", "language", "score"])
 
 
+def texts_of_documents(batches: Iterator[pa.RecordBatch], text_col: str) -> Iterator[pa.RecordBatch]:
+    """Batches of ``document`` with its text beside it, so that a text is sent to Python once."""
+    for batch in batches:
+        documents = batch.column("document")
+        texts = pc.fill_null(pc.struct_field(documents, [text_col]), "")
+        yield pa.RecordBatch.from_arrays([documents, texts], names=["document", "text"])
+
+
 def identify_languages(docs: DataFrame, languages: list[str], probs: np.ndarray, pieces: list[str],
                        text_col: str = "text", keep: Sequence[str] = ("doc_id",)) -> DataFrame:
     """Give each text its likeliest language: ``document``, ``language``, ``score``.
@@ -223,12 +234,16 @@ def identify_languages(docs: DataFrame, languages: list[str], probs: np.ndarray,
     ``score`` is the language's share of the probability that all languages give
     the text.  A null text, a text without a letter, and every text when no
     language was fitted get ``und`` and 0.  Each row is scored alone, whatever
-    its other columns hold.  Distinct runs are scored once for some megabytes of text.
+    its other columns hold.  Distinct runs are scored once for each megabyte of text.
     """
     index = piece_index(pieces)
     state = docs.sparkSession.sparkContext.broadcast((index, probs))
     found = docs.select(F.struct(*keep).alias("document"), present(F.col(text_col)).alias("text"))
     if not languages:
         return found.select("document", F.lit(UNDETERMINED).alias("language"), F.lit(0.0).alias("score"))
-    return found.mapInArrow(lambda batches: identified(batches, languages, *state.value), T.StructType([
-        found.schema["document"], T.StructField("language", T.StringType()), T.StructField("score", T.DoubleType())]))
+    schema = T.StructType([found.schema["document"], T.StructField("language", T.StringType()),
+                           T.StructField("score", T.DoubleType())])
+    if text_col in keep and docs.schema[text_col].dataType == T.StringType():
+        return found.select("document").mapInArrow(
+            lambda batches: identified(texts_of_documents(batches, text_col), languages, *state.value), schema)
+    return found.mapInArrow(lambda batches: identified(batches, languages, *state.value), schema)
