@@ -14,7 +14,7 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from wattweather.llm import substring_dedup
+from wattweather.llm import near_dedup, substring_dedup
 from wattweather.llm.bpe import decode_ids, default_vocabulary, encode_and_decode, encode_texts
 from wattweather.llm.fingerprints import fingerprint_documents, likeness
 from wattweather.llm.language_id import fit_languages, identified, identify_languages, letter_runs, piece_index
@@ -27,6 +27,7 @@ from wattweather.llm.quality_rules import apply_quality_rules
 from wattweather.llm.substring_dedup import drop_repeated_passages
 from wattweather.llm.text import BATCH_BYTES
 from wattweather.llm.token_shards import record_type, write_token_shards
+from wattweather.session import PYTHON_BATCH_KEY, materialize
 
 SCHEMA = "doc_id long, text string, source string, hash string, document string"
 
@@ -158,6 +159,18 @@ def test_copies_of_one_original_that_are_unlike_each_other(spark):
     assert {r.group_id for r in group.collect()} == {0}
 
 
+def test_near_duplicate_texts_go_to_python_in_small_batches(spark, docs, monkeypatch):
+    sent = {}
+
+    def noted(df):
+        sent[tuple(df.columns)] = int(spark.conf.get(PYTHON_BATCH_KEY))
+        return materialize(df)
+
+    monkeypatch.setattr(near_dedup, "materialize", noted)
+    near_duplicate_groups(docs)
+    assert sent["key", "buckets", "minima"] == sent["leader", "key", "alike"] == near_dedup.TEXTS_AT_ONCE
+
+
 def test_near_duplicates(docs, empty):
     group = {r.id: r.group_id for r in near_duplicate_groups(docs).collect()}
     assert group[4] == group[5] == group[6] == 4 and group[0] == group[1] == 0

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from wattweather.llm.components import connected_components
 from wattweather.llm.shingles import grams, mix, numbered, word_hashes
 from wattweather.llm.text import present
-from wattweather.session import free_shuffle_files, materialize
+from wattweather.session import few_rows_to_python, free_shuffle_files, materialize
 
 SHINGLE = 5
 TABLES = 28
@@ -37,6 +37,8 @@ PICKS, SHORT_PICKS = 6, 4
 LONG_FROM, SHORT_TO = 20, 26
 # Minima in one order of a bucket's texts, and orders in one pass.
 ORDER_MINIMA, ORDERS = 3, 3
+# Texts, or pairs of them, that a Python process gets at a time.
+TEXTS_AT_ONCE = 500
 SALTS = mix(np.arange(1, TABLES + 1, dtype=np.uint64))
 
 
@@ -87,16 +89,17 @@ def _verified(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             alike = []
-            for i in range(0, len(batch), 500):
-                part = batch.iloc[i:i + 500]
+            for i in range(0, len(batch), TEXTS_AT_ONCE):
+                part = batch.iloc[i:i + TEXTS_AT_ONCE]
                 sides = [[numbered(grams(words, SHINGLE)) for words in word_hashes(part[side].tolist())]
                          for side in ("leader_text", "text")]
                 alike += [alignment_similarity(a, b, threshold) >= threshold for a, b in zip(*sides)]
             yield batch[["leader", "key"]].assign(alike=alike)
 
     leaders = texts.select(F.col("key").alias("leader"), F.col("text").alias("leader_text"))
-    return pairs.join(texts, "key").join(leaders, "leader").mapInPandas(
-        compare, "leader long, key long, alike boolean")
+    with few_rows_to_python(texts.sparkSession, TEXTS_AT_ONCE):
+        return materialize(pairs.join(texts, "key").join(leaders, "leader").mapInPandas(
+            compare, "leader long, key long, alike boolean"))
 
 
 def _neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -133,15 +136,16 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for i in range(0, len(batch), 1000):
-                part = batch.iloc[i:i + 1000]
+            for i in range(0, len(batch), TEXTS_AT_ONCE):
+                part = batch.iloc[i:i + TEXTS_AT_ONCE]
                 signed = [signature(words) if len(words) else (None, None) for words in word_hashes(part["text"].tolist())]
                 yield pd.DataFrame({"key": part["text_key"], "buckets": [keys for keys, _ in signed],
                                     "minima": [minima for _, minima in signed]})
 
-    signed = materialize(keyed.where(F.length("text") > 0).select("text_key", "text")
-                         .mapInPandas(sign, "key long, buckets array<long>, minima array<int>")
-                         .where("buckets is not null").dropDuplicates(["key"]))
+    with few_rows_to_python(docs.sparkSession, TEXTS_AT_ONCE):
+        signed = materialize(keyed.where(F.length("text") > 0).select("text_key", "text")
+                             .mapInPandas(sign, "key long, buckets array<long>, minima array<int>")
+                             .where("buckets is not null").dropDuplicates(["key"]))
     entries = signed.select("key", F.explode("buckets").alias("bucket"))
     members = materialize(entries.join(entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"), "bucket"))
     met = materialize(members.groupBy("key").agg(F.sum("size").alias("met")))
@@ -152,7 +156,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     pairs = members.join(central, "bucket").where("key != central").select(
         F.least("central", "key").alias("leader"), F.greatest("central", "key").alias("key"))
     minima = signed.join(met, "key", "left_semi").select("key", "minima")
-    checked = found = materialize(_verified(pairs.distinct(), texts, threshold))
+    checked = found = _verified(pairs.distinct(), texts, threshold)
     labels = None
     for first in range(1, TABLES - ORDERS * ORDER_MINIMA + 2, ORDERS * ORDER_MINIMA):
         free_shuffle_files(docs.sparkSession)
@@ -164,7 +168,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         pairs = (members.select("bucket", "key").join(placed, "key").withColumn("bucket", F.xxhash64("bucket", "order"))
                  .repartitionByRange("bucket", "place", "key").sortWithinPartitions("bucket", "place", "key")
                  .select("bucket", "component", "key").mapInPandas(_neighbours, "leader long, key long"))
-        found = materialize(_verified(pairs.distinct().join(checked, ["leader", "key"], "left_anti"), texts, threshold))
+        found = _verified(pairs.distinct().join(checked, ["leader", "key"], "left_anti"), texts, threshold)
         if found.where("alike").isEmpty():
             break
         checked = checked.union(found)
