@@ -95,3 +95,12 @@ def test_a_batch_of_long_bodies_takes_ten_megabytes_at_most(spark, scratch_dir):
 def test_parsed_bodies_are_not_sorted_before_they_are_dealt_out(spark, small_dir, name):
     above, exchange, below = physical_plan(getattr(jobs, name)(spark, small_dir)).partition("Exchange hashpartitioning")
     assert exchange and "Sort" in above and "Sort" not in below
+
+
+@pytest.mark.parametrize("name", [
+    "energy_history_upsert",
+])
+def test_jobs_over_the_archive_read_few_bodies_at_a_time(spark, small_dir, name):
+    spark.conf.set(BATCH_KEY, "4096")
+    getattr(jobs, name)(spark, small_dir)
+    assert int(spark.conf.get(BATCH_KEY)) <= BODY_BATCH_ROWS
