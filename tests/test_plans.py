@@ -98,6 +98,7 @@ def test_parsed_bodies_are_not_sorted_before_they_are_dealt_out(spark, small_dir
 
 
 @pytest.mark.parametrize("name", [
+    "date_bounds",
     "energy_history_upsert",
 ])
 def test_jobs_over_the_archive_read_few_bodies_at_a_time(spark, small_dir, name):
