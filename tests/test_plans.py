@@ -100,6 +100,7 @@ def test_parsed_bodies_are_not_sorted_before_they_are_dealt_out(spark, small_dir
 @pytest.mark.parametrize("name", [
     "approx_median_split",
     "correlation_by_city_month",
+    "dashboard_selection",
     "date_bounds",
     "energy_history_upsert",
 ])
